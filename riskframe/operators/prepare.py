@@ -160,7 +160,13 @@ def fit_vocabulary(df: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame
             .select("feature", "value", "indicator", "rows"))
 
 
-def one_hot(df: DataFrame, vocabulary: list[tuple[str, str]]) -> DataFrame:
-    """0/1 indicator per (column, value) of a fitted vocabulary; null or unseen gives all 0."""
-    return df.withColumns({f"{c}_{v}": F.col(c).cast("string").eqNullSafe(F.lit(v)).cast("int")
-                           for c, v in vocabulary})
+def one_hot(df: DataFrame, vocabulary: list[tuple[str, str]], names: list[str] | None = None) -> DataFrame:
+    """0/1 indicator per (column, value) of a fitted vocabulary; null or unseen gives all 0.
+
+    Indicators are named ``column_value`` unless ``names`` are given (values
+    that differ only by case need distinct names, as column names ignore case).
+    """
+    if names is None:
+        names = [f"{c}_{v}" for c, v in vocabulary]
+    return df.withColumns({name: F.col(c).cast("string").eqNullSafe(F.lit(v)).cast("int")
+                           for name, (c, v) in zip(names, vocabulary)})

@@ -52,8 +52,8 @@ class TableStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def latest(self, name: str) -> str | None:
-        """Path of the newest finished run of ``name``, or None."""
+    def latest(self, name: str, markers: tuple[str, ...] = ("_SUCCESS",)) -> str | None:
+        """Path of the newest finished run of ``name`` (all ``markers`` present), or None."""
         base = self.location(name)
         jvm, fs = _fs(self.spark, base)
         hbase = jvm.org.apache.hadoop.fs.Path(base)
@@ -63,14 +63,18 @@ class TableStore:
                        if s.isDirectory() and s.getPath().getName().startswith("run-")),
                       reverse=True)
         for run in runs:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(run + "/_SUCCESS")):
+            if all(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/{m}")) for m in markers):
                 return run
         return None
 
+    def new_run(self, name: str) -> str:
+        """A fresh run folder path for ``name`` (nothing is written yet)."""
+        stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+        return f"{self.location(name)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Store ``df`` as the newest run of ``name``; returns its path."""
-        stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
-        path = f"{self.location(name)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+        path = self.new_run(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
