@@ -67,6 +67,24 @@ class TableStore:
                 return run
         return None
 
+    def finished_runs(self, name: str) -> list[str]:
+        """Paths of every finished run of ``name``, oldest first."""
+        base = self.location(name)
+        jvm, fs = _fs(self.spark, base)
+        hbase = jvm.org.apache.hadoop.fs.Path(base)
+        if not fs.exists(hbase):
+            return []
+        runs = sorted(s.getPath().toString() for s in fs.listStatus(hbase)
+                      if s.isDirectory() and s.getPath().getName().startswith("run-"))
+        return [r for r in runs if fs.exists(jvm.org.apache.hadoop.fs.Path(r + "/_SUCCESS"))]
+
+    def read_all(self, name: str, schema) -> DataFrame:
+        """Every finished run of an append-only table, as one table (empty if none)."""
+        runs = self.finished_runs(name)
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*runs)
+
     def new_run(self, name: str) -> str:
         """A fresh run folder path for ``name`` (nothing is written yet)."""
         stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
