@@ -57,6 +57,10 @@ def dataset_tag(data_dir: str) -> str:
     return f"{base}-{digest}"
 
 
+# Version of the stored-table layout; a new version starts from empty tables.
+LAYOUT_VERSION = "layout-2"
+
+
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A path under the shared work folder for tables derived from ``data_dir``."""
-    return "/".join([checkpoint_root(spark), "riskframe", dataset_tag(data_dir), *parts])
+    return "/".join([checkpoint_root(spark), "riskframe", LAYOUT_VERSION, dataset_tag(data_dir), *parts])
