@@ -375,3 +375,35 @@ def attach_composite_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = rows.groupBy("country", "class").agg(F.count(F.lit(1)).alias("country_class"))
     return rows.join(sizes, ["country", "class"], "left").select(
         "user_id", "country", "class", "country_count", "country_class")
+
+
+COUNTRY_FRAUD_PROFILE_SQL = f"""
+WITH f AS ({FEATURE_ROWS_SQL})
+SELECT coalesce(country, 'unknown') AS country, count(*) AS rows,
+       count(*) FILTER (WHERE class = 1) AS fraud_rows,
+       count(*) FILTER (WHERE class = 1) / count(*) AS fraud_rate,
+       count(*) FILTER (WHERE is_flash) AS flash_rows,
+       count(*) FILTER (WHERE is_flash AND class = 1) AS flash_fraud_rows,
+       CASE WHEN count(*) FILTER (WHERE class = 1) > 0
+            THEN count(*) FILTER (WHERE is_flash AND class = 1) / count(*) FILTER (WHERE class = 1) END
+         AS flash_share_of_fraud
+FROM f GROUP BY 1
+"""
+
+
+def country_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries have the highest fraud rate, and how much of it is flash purchases.
+
+    One row per country ('unknown' for purchases placed nowhere): rows, fraud
+    rows and rate, flash rows, flash fraud rows and the flash share of fraud.
+    """
+    rows = feature_rows(spark, data_dir).withColumn(
+        "country", F.coalesce(F.col("country"), F.lit(prep.UNKNOWN_COUNTRY)))
+    fraud = F.col("class") == 1
+    return rows.groupBy("country").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(fraud).alias("fraud_rows"),
+        F.avg(fraud.cast("double")).alias("fraud_rate"),
+        F.count_if(F.col("is_flash")).alias("flash_rows"),
+        F.count_if(F.col("is_flash") & fraud).alias("flash_fraud_rows"),
+    ).withColumn("flash_share_of_fraud", F.try_divide(F.col("flash_fraud_rows").cast("double"),
+                                                       F.col("fraud_rows").cast("double")))

@@ -62,5 +62,11 @@ LAYOUT_VERSION = "layout-2"
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A path under the shared work folder for tables derived from ``data_dir``."""
-    return "/".join([checkpoint_root(spark), "riskframe", LAYOUT_VERSION, dataset_tag(data_dir), *parts])
+    """A path under the shared work folder for tables derived from ``data_dir``.
+
+    The session setting ``riskframe.work.namespace`` (default 'shared') keeps
+    independent runs, such as timing runs, from reusing each other's tables.
+    """
+    namespace = spark.conf.get("riskframe.work.namespace", "") or "shared"
+    return "/".join([checkpoint_root(spark), "riskframe", LAYOUT_VERSION, namespace,
+                     dataset_tag(data_dir), *parts])
