@@ -134,21 +134,22 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns (self-pairs included)."""
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            name = f"_c{len(pairs)}"
-            pairs.append((a, b, name))
-            aggs.append(pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(name))
-    wide = df.agg(*aggs)
-    entries = []
-    for a, b, name in pairs:
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(name).alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(name).alias("corr")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.corr")
+    """Pearson correlation of every ordered pair of columns (self-pairs included).
+
+    Each row is unpivoted into one (pair, x, y) entry per unordered pair and
+    aggregated by pair, so the partial aggregate right after the unpivot
+    keeps only one small buffer per pair and task: one pass, a tiny shuffle
+    and a small generated aggregate, whatever the number of columns.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                        for a, b in pairs])
+    long = df.select(F.explode(entries).alias("e")).select("e.col_a", "e.col_b", "e.x", "e.y")
+    upper = long.groupBy("col_a", "col_b").agg(pearson(F.col("x"), F.col("y")).alias("corr"))
+    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    return upper.unionByName(lower)
 
 
 def skewness_profile(df: DataFrame, columns: list[str]) -> DataFrame:
