@@ -58,7 +58,7 @@ def dataset_tag(data_dir: str) -> str:
 
 
 # Version of the stored-table layout; a new version starts from empty tables.
-LAYOUT_VERSION = "layout-2"
+LAYOUT_VERSION = "layout-3"
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:

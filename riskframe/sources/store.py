@@ -87,8 +87,7 @@ class TableStore:
 
     def new_run(self, name: str) -> str:
         """A fresh run folder path for ``name`` (nothing is written yet)."""
-        stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
-        return f"{self.location(name)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self.location(name)}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Store ``df`` as the newest run of ``name``; returns its path."""
