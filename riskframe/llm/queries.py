@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import byte_bpe
+from riskframe.llm import byte_bpe, line_runs, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,30 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode(ids), 256).alias("decoded_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document, how many were dropped as repeated, and a digest of the rest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = line_runs.drop_repeated_lines(docs)
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts of credentials in each document: counts, a digest of the strong parts and all spans."""
+    found = secret_scan.scan(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    names = F.array(*[F.lit(kind.name) for kind in secret_scan.KINDS])
+    strong = [n for n, kind in enumerate(secret_scan.KINDS) if kind.strong]
+
+    def count(number: int):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == number)).cast("long")
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id", *[count(n).alias(f"n_{secret_scan.KINDS[n].name}") for n in strong],
+        F.sha2(written(F.filter("secrets", lambda s: s["kind"].isin(strong))).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"))
