@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import byte_bpe, line_runs, secret_scan
+from riskframe.llm import byte_bpe, language, line_runs, page_text, secret_scan, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(n).alias(f"n_{secret_scan.KINDS[n].name}") for n in strong],
         F.sha2(written(F.filter("secrets", lambda s: s["kind"].isin(strong))).cast("binary"), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by whole-number inner product, of every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them is never learned from."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.train(docs.where(~held_out), language.read_pieces())
+    found = language.predict(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, data_dir, "pages")
+    text = pages.select("page_id", "url", page_text.extract_text("html").alias("text"))
+    return text.withColumn("n_chars", F.length("text").cast("long"))

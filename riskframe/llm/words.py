@@ -25,8 +25,8 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 # A fixed random 64-bit value per byte; upper and lower case share one.
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -35,7 +35,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_BASE, _WINDOW), _powers(_INVERSE, _WINDOW)
+UP, _DOWN = _powers(_BASE, _WINDOW), _powers(_INVERSE, _WINDOW)
 _WINDOW_UP, _WINDOW_DOWN = (np.uint64(pow(b, _WINDOW, 2**64)) for b in (_BASE, _INVERSE))
 
 
@@ -91,8 +91,8 @@ def span_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarr
     down_scale = np.ones(n // _WINDOW + 2, dtype=np.uint64)
     with np.errstate(over="ignore"):
         for k, at in enumerate(range(0, n, _WINDOW)):
-            part = _BYTE_VALUES[raw[at:at + _WINDOW]]
-            part *= _UP[:len(part)] * scale
+            part = BYTE_VALUES[raw[at:at + _WINDOW]]
+            part *= UP[:len(part)] * scale
             np.cumsum(part, out=part)
             part += total
             sums[at + 1:at + 1 + len(part)] = part
