@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import byte_bpe, language, line_runs, page_text, secret_scan, vector_search
+from riskframe.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    line_runs,
+    page_text,
+    secret_scan,
+    toxicity,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +84,20 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     text = pages.select("page_id", "url", page_text.extract_text("html").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
+TOXIC = 0.1  # a document is toxic from this probability on; clean ones stay far below
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of good quality and of toxicity for every document, and whether it is toxic."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    chain = toxicity.train(docs, _table(spark, data_dir, "labels"), ["quality", "toxic"])
+    scored = docs.select("doc_id", toxicity.scorer(chain)("text").alias("p"))
+    return scored.select("doc_id", F.col("p.quality").alias("quality_score"), F.col("p.toxic").alias("toxic_score"),
+                         (F.col("p.toxic") >= TOXIC).alias("toxic"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with other numbers, names or units."""
+    return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
