@@ -86,7 +86,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.withColumn("n_chars", F.length("text").cast("long"))
 
 
-TOXIC = 0.1  # a document is toxic from this probability on; clean ones stay far below
+TOXIC = 0.15  # a document is toxic from this probability on; clean ones stay far below
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,15 +79,15 @@ def _add_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*batch.schema.names[:-1], "features"])
 
 
-def _choose_features(sample: DataFrame, categories: list[str]) -> np.ndarray:
-    """The features that tell most of each category, by the chi-squared statistic."""
+def _choose_features(sample: DataFrame, categories: list[str]) -> list[np.ndarray]:
+    """For each category the features that tell most of it, by the chi-squared statistic."""
     known = [F.col(c).isNotNull() for c in categories]
     totals = sample.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(categories)],
                         *[F.sum(c).cast("double").alias(f"p{i}") for i, c in enumerate(categories)]).first()
     counts = (sample.select(F.explode("features").alias("feature"), *categories).groupBy("feature")
               .agg(*[F.count_if(k).alias(f"n{i}") for i, k in enumerate(known)],
                    *[F.coalesce(F.sum(c), F.lit(0)).alias(f"p{i}") for i, c in enumerate(categories)]))
-    chosen: set[int] = set()
+    chosen = [np.zeros(0, dtype=np.uint64) for _ in categories]
     for i in range(len(categories)):
         n, positive = totals[f"n{i}"], totals[f"p{i}"] or 0.0
         if not 0 < positive < n:
@@ -95,8 +95,8 @@ def _choose_features(sample: DataFrame, categories: list[str]) -> np.ndarray:
         expected = F.col(f"n{i}") * positive / n
         chi = (F.col(f"p{i}") - expected) ** 2 / (expected * (1 - positive / n) * (1 - F.col(f"n{i}") / (n + 1)))
         best = counts.where(F.col(f"n{i}") >= 3).select("feature", chi.alias("chi")).orderBy(F.desc("chi"), "feature").limit(FEATURES)
-        chosen |= {r["feature"] for r in best.collect()}
-    return np.sort(np.array(list(chosen), dtype=np.int64).view(np.uint64))
+        chosen[i] = np.array([r["feature"] for r in best.collect()], dtype=np.int64).view(np.uint64)
+    return chosen
 
 
 def fit_logistic(row: np.ndarray, column: np.ndarray, earlier: np.ndarray, target: np.ndarray,
@@ -128,7 +128,7 @@ def _probability(link: Link, row: np.ndarray, column: np.ndarray, earlier: np.nd
     return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_docs: int = 8000,
+def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_docs: int = 15000,
           doc_id: str = "doc_id", text: str = "text") -> Chain:
     """Fit the chain; ``labels`` has the id and a 0/1 column for each category, in chain order."""
     labels = labels.select(F.col(doc_id).alias("doc_id"), *[F.col(c).cast("int").alias(c) for c in categories]).where("doc_id is not null")
@@ -139,7 +139,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_docs: i
     sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", *categories, "text")
     schema = f"doc_id {dict(sample.dtypes)['doc_id']}, {', '.join(f'`{c}` int' for c in categories)}, features array<bigint>"
     sample = stored(sample.repartition(8, "doc_id").mapInArrow(_add_features, schema), "toxicity-sample")
-    features = _choose_features(sample, categories)
+    own = dict(zip(categories, _choose_features(sample, categories)))
+    features = np.unique(np.concatenate(list(own.values())))
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def positions(lists: pa.Array) -> pa.Array:
@@ -162,7 +163,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], max_docs: i
     def fit(category: str, chosen: np.ndarray) -> Link:
         target = rows[category].to_numpy(dtype=float, na_value=np.nan)
         chosen = chosen & ~np.isnan(target)
-        pairs = chosen[row]
+        pairs = chosen[row] & np.isin(features, own[category])[column]
         renumbered = np.cumsum(chosen) - 1
         return Link(category, *fit_logistic(renumbered[row[pairs]], column[pairs], earlier[chosen], target[chosen], len(features)))
 
