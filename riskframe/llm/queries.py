@@ -10,6 +10,7 @@ from riskframe.llm import (
     decontamination,
     language,
     line_runs,
+    near_duplicates,
     page_text,
     secret_scan,
     toxicity,
@@ -101,3 +102,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
     return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count of every document and the group of near duplicates it belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))

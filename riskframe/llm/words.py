@@ -113,14 +113,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of at most ``max_bytes`` of text (or one longer text)."""
+    """Cut Arrow batches into slices of at most ``max_bytes`` of text (or one longer text) and 65,536 rows."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         total, begin = 0, 0
         for i, size in enumerate(sizes.tolist()):
-            if i > begin and total + size > max_bytes:
+            if i > begin and total + size > max_bytes or i - begin == 65536:
                 yield batch.slice(begin, i - begin)
                 total, begin = 0, i
             total += size
