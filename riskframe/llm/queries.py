@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import (
     byte_bpe,
     decontamination,
+    interpolation,
     language,
     line_runs,
     near_duplicates,
@@ -107,3 +108,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count of every document and the group of near duplicates it belongs to."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a word model; a seventh of them is never counted."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return interpolation.score_texts(_table(spark, data_dir, "documents"), held_out)
