@@ -45,8 +45,8 @@ class Model(NamedTuple):
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of texts; texts to tune on get slices of their own."""
-    for batch in slices(batches, max_bytes=16 << 20):
+    """One row for each slice of texts; texts to tune on get slices of their own, with odd names."""
+    for batch in slices(batches, max_bytes=8 << 20):
         for tuning in (False, True):
             part = batch.filter(pc.equal(batch.column("tuning"), tuning))
             if part.num_rows:
@@ -54,7 +54,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                     writer.write_batch(part)
                 name = hashlib.blake2b(part.column("doc_id").to_numpy(zero_copy_only=False).tobytes(), digest_size=8).digest()
-                yield pa.RecordBatch.from_pydict({"slice": [int.from_bytes(name, "little", signed=True)], "tuning": [tuning],
+                yield pa.RecordBatch.from_pydict({"slice": [int.from_bytes(name, "little", signed=True) & ~1 | tuning],
                                                   "texts": [sink.getvalue().to_pybytes()]})
 
 
@@ -234,14 +234,14 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out")).where("doc_id is not null").withColumn("tuning", tuning)
     bits = part_bits(texts) + 1
-    packed = stored(texts.mapInArrow(_pack, "slice long, tuning boolean, texts binary"), "text-slices")
+    packed = stored(texts.mapInArrow(_pack, "slice long, texts binary"), "text-slices")
     answers = stored(packed.mapInArrow(_ask(bits), _COUNTS).groupBy("part").applyInArrow(
         _answer(bits), f"{_COUNTS}, n_grams long, n_counted long"), "gram-counts")
     summary = answers.where(F.col("slice").isNull() & (F.col("part") < 1 << (bits - 1))).agg(F.sum("n_grams"), F.sum("n_counted")).first()
     vocabulary, tokens = (int(x or 0) for x in summary)
     sent = answers.where("slice is not null").select("part", "slice", "grams", "small", "large")
-    tuned = packed.where("tuning")
-    cells = (tuned.groupBy("slice").cogroup(sent.join(tuned.select("slice"), "slice", "left_semi").groupBy("slice"))
+    tuned = F.col("slice").bitwiseAND(F.lit(1)) == 1
+    cells = (packed.where(tuned).groupBy("slice").cogroup(sent.where(tuned).groupBy("slice"))
              .applyInArrow(_tuning_table(bits, tokens, vocabulary), "bucket long, follows long, occurs long, n long")
              .groupBy("bucket", "follows", "occurs").agg(F.sum("n").alias("n")).toPandas())
     weights = learn_weights(*(cells[c].to_numpy() for c in ("bucket", "follows", "occurs", "n")))
