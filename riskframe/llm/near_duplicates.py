@@ -11,8 +11,9 @@
 
 Large groups of copies never give all their pairs.  First each set is compared
 with one fellow that shares its smallest hash, then with one set of each
-component it meets in a tile.  Only tiles that still hold several components
-give all pairs between them, so no link between components is lost.
+component it meets in a tile.  Tiles that still hold several components compare
+all bitmaps between them, so no link between components is lost; crowded tiles
+are cut into blocks that meet in separate tasks.
 
 Words are runs of characters other than white space, A-Z lower-cased.  A text
 with fewer words than a shingle is one shingle; null and empty texts have none
@@ -38,6 +39,7 @@ from riskframe.llm.words import mix, slices, word_hashes
 PERCENT = 75
 WIDTH = 5  # bytes of a shingle's hash beyond the part's bits
 BITMAP_BITS = 1024
+BLOCK = 2000  # sets of a tile compared with another such block at once
 _SEEDS = np.array([0x5851F42D4C957F2D, 0x14057B7EF767814F], dtype=np.uint64)
 
 
@@ -157,6 +159,30 @@ def _sets(table: pa.Table) -> pa.Table:
                      "bitmap": lists(bitmap, BITMAP_BITS // 64), "keys": lists(np.ascontiguousarray(keys).ravel(), len(_SEEDS))})
 
 
+def _compare_tiles(table: pa.Table) -> pa.Table:
+    """Pairs (a, b) of different components whose bitmaps allow a link, over a bin of whole tile blocks."""
+    table = table.sort_by([(c, "ascending") for c in ("token", "band", "low", "high")])
+    column = {name: table[name].to_numpy() for name in table.column_names if name != "bitmap"}
+    bitmap = table["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
+    new = np.zeros(len(table), dtype=bool)
+    for name in ("token", "band", "low", "high"):
+        new[1:] |= column[name][1:] != column[name][:-1]
+    edges = np.concatenate([[0], np.flatnonzero(new), [len(table)]])
+    found = [np.zeros((0, 2), dtype=np.int64)]
+    for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        ids, component, size, shared, guest = (column[c][begin:end] for c in ("doc_id", "component", "size", "shared", "guest"))
+        bits = bitmap[begin:end]
+        for at in range(0, end - begin, 64):
+            here = slice(at, at + 64)
+            differing = np.bitwise_count(bits[here, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
+            bound = (shared[here, None] + shared[None] - differing) // 2
+            able = 100 * bound >= PERCENT * (size[here, None] + size[None] - bound)
+            x, y = np.nonzero(able & (component[here, None] < component[None]) & ~(guest[here, None] & guest[None]))
+            found.append(np.column_stack([ids[x + at], ids[y]]))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 @F.arrow_udf(LongType())
 def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     """Sizes of the intersections of two columns of shingle arrays."""
@@ -207,16 +233,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, doc_id: str = "doc_id", tex
     # Sets that link fall into the same or neighbouring size bands.
     band = F.floor(F.log(F.col("size").cast("double")) / np.log(100 / PERCENT))
     prefix = F.slice("tokens", F.lit(1), (F.col("shared") - F.ceil(F.col("size") * PERCENT / 100) + 1).cast("int"))
-    tiles = single.select("doc_id", F.explode(F.array(band, band + 1)).alias("band"), (F.col("shared") > 0).alias("x"), prefix.alias("p"))
-    tiles = tiles.select("doc_id", "band", F.explode("p").alias("token"))
-    crowded = tiles.groupBy("token", "band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    tiles = single.select("doc_id", F.posexplode(F.array(band, band + 1)).alias("guest", "band"), prefix.alias("p"))
+    tiles = tiles.select("doc_id", "band", (F.col("guest") == 1).alias("guest"), F.explode("p").alias("token"))
+    crowded = tiles.groupBy("token", "band").agg(F.count("*").alias("n")).where("n > 1")
     tiles = stored(tiles.join(crowded, ["token", "band"]), "tiles")
 
     def placed(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Tiles that hold several components: their sets, and the smallest component's smallest set."""
         labels = connected(links)
         here = tiles.join(labels, tiles["doc_id"] == labels["node"], "left").select(
-            "doc_id", "band", "token", F.coalesce("label", "doc_id").alias("component"))
+            "doc_id", "band", "token", "guest", "n", F.coalesce("label", "doc_id").alias("component"))
         mixed = here.groupBy("token", "band").agg(F.min(F.struct("component", "doc_id")).alias("hub"), F.max("component").alias("last"))
         return here, mixed.where("hub.component <> last").select("token", "band", "hub")
 
@@ -227,9 +253,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, doc_id: str = "doc_id", tex
 
     here, mixed = placed(links)
     left = stored(here.join(mixed.drop("hub"), ["token", "band"]), "mixed-tiles")
-    every = left.select("token", "band", F.col("doc_id").alias("a"), F.col("component").alias("a_component")).join(
-        left.select("token", "band", F.col("doc_id").alias("b"), F.col("component").alias("b_component")), ["token", "band"])
-    links = links.unionAll(_verified(every.where("a_component < b_component").select("a", "b"), single))
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own, other = F.pmod(F.xxhash64("doc_id"), blocks), F.col("other")
+    met = left.select("*", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")).select(
+        "token", "band", "guest", "component", "doc_id", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+    bins = max(1, left.count() // 50_000)
+    met = (met.join(single.select("doc_id", "size", "shared", "bitmap"), "doc_id")
+           .groupBy(F.pmod(F.xxhash64("token", "band", "low", "high"), F.lit(bins)).alias("bin"))
+           .applyInArrow(_compare_tiles, "a long, b long"))
+    links = links.unionAll(_verified(met, single))
 
     labels = connected(links.unionAll(copies))
     return (sets.join(labels, sets["doc_id"] == labels["node"], "left")
