@@ -112,7 +112,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
-           max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of at most ``max_bytes`` of text (or one longer text) and 65,536 rows."""
     for batch in batches:
         if not batch.num_rows:
