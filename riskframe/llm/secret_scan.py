@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.storage import stored
+
 
 class Kind(NamedTuple):
     name: str
@@ -69,8 +71,6 @@ def find_parts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
 
 
 def _order():
-    from pyspark.sql import Window
-
     return Window.partitionBy("doc", "digest", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
 
 
@@ -104,7 +104,8 @@ def link_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
 
 def scan(docs: DataFrame, reach: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: an array of (start, kind, end), by start and then kind number."""
-    spans = (link_parts(find_parts(docs, doc_id, text), reach).groupBy("doc", "digest")
+    parts = stored(find_parts(docs, doc_id, text), "credential-parts")  # several joins read them
+    spans = (link_parts(parts, reach).groupBy("doc", "digest")
              .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("_secrets")))
     rows = docs.withColumn("_digest", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
     joined = rows.join(spans, F.col(doc_id).eqNullSafe(F.col("doc")) & (F.col("_digest") == F.col("digest")), "left")
