@@ -122,6 +122,8 @@ def main_text(html: str | None) -> str:
     """The page's article: its blocks in order, with an empty line between them."""
     parser = _Lines()
     parser.feed(html or "")
+    if parser.rawdata.startswith("<!--"):
+        parser.rawdata = ""  # a comment that never ends hides the rest
     parser.close()
     parser.end_line()
     lines = parser.lines
