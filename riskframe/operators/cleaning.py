@@ -53,17 +53,19 @@ def standardize(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = (checked.filter(F.col("reason").isNull())
             .withColumns({"source": F.col("_source"), "browser": F.col("_browser"), "sex": F.col("_sex")})
             .select(*PURCHASE_COLUMNS).distinct())
-    bad = checked.filter(F.col("reason").isNotNull()).select(*PURCHASE_COLUMNS, "reason")
+    bad = checked.filter(F.col("reason").isNotNull()).select(*PURCHASE_COLUMNS, "reason").distinct()
     return good, bad
 
 
 def standardize_report(purchases: DataFrame, good: DataFrame, bad: DataFrame) -> DataFrame:
     """Rows in, good distinct rows out, repeats removed and quarantined rows."""
-    rows_in = purchases.agg(F.count(F.lit(1)).alias("rows"))
+    rows_in = purchases.agg(F.count(F.lit(1)).alias("rows_in"))
     n_good = good.agg(F.count(F.lit(1)).alias("good_rows"))
     n_bad = bad.agg(F.count(F.lit(1)).alias("quarantined_rows"))
     return (rows_in.join(n_good, how="inner").join(n_bad, how="inner")
-            .withColumn("repeat_rows", F.col("rows") - F.col("good_rows") - F.col("quarantined_rows")))
+            .select("rows_in", "good_rows",
+                    (F.col("rows_in") - F.col("good_rows") - F.col("quarantined_rows")).alias("repeats_removed"),
+                    "quarantined_rows"))
 
 
 def first_purchases(purchases: DataFrame) -> DataFrame:

@@ -29,10 +29,12 @@ SEED = 0
 
 @dataclass
 class PreparationState:
-    """Fitted preparation: columns to log when skewed, and the one-hot vocabulary."""
+    """Fitted preparation: columns to log when skewed, the one-hot vocabulary and the
+    number of rows without a country, so that any batch of rows is prepared alike."""
     logged: list[str] = field(default_factory=list)
     vocabulary: list[tuple[str, str]] = field(default_factory=list)
     min_country_rows: int = 200
+    unknown_rows: int = 0
 
     @property
     def inputs(self) -> list[str]:
@@ -47,17 +49,17 @@ class PreparationState:
 
     def to_json(self) -> str:
         return json.dumps({"logged": self.logged, "vocabulary": self.vocabulary,
-                           "min_country_rows": self.min_country_rows})
+                           "min_country_rows": self.min_country_rows, "unknown_rows": self.unknown_rows})
 
     @classmethod
     def from_json(cls, text: str) -> "PreparationState":
         d = json.loads(text)
-        return cls(d["logged"], [tuple(x) for x in d["vocabulary"]], d["min_country_rows"])
+        return cls(d["logged"], [tuple(x) for x in d["vocabulary"]], d["min_country_rows"], d["unknown_rows"])
 
 
-def _binned(features: DataFrame, min_country_rows: int) -> DataFrame:
+def _binned(features: DataFrame, min_country_rows: int, unknown_rows: int) -> DataFrame:
     rows = prep.drop_columns(features, "model")
-    rows = prep.impute_country(rows)
+    rows = prep.impute_country(rows, unknown_rows=unknown_rows)
     return prep.bin_rare_countries(rows, min_country_rows)
 
 
@@ -68,17 +70,18 @@ def fit_preparation(features: DataFrame, min_country_rows: int = 200, limit: flo
     browsers, sexes, weekdays, 53 weeks and the countries above the size
     cut-off, plus 'Small' and 'unknown').
     """
-    rows = _binned(features, min_country_rows)
+    unknown_rows = features.where("country is null").count()
+    rows = _binned(features, min_country_rows, unknown_rows)
     logged = prep.fit_skewed(rows, prep.SKEW_CANDIDATES, limit)
     vocab = prep.fit_vocabulary(prep.week_as_category(rows)).select("feature", "value").collect()
     order = {c: i for i, c in enumerate(prep.CATEGORICAL)}
     vocabulary = sorted(((r["feature"], r["value"]) for r in vocab), key=lambda fv: (order[fv[0]], fv[1]))
-    return PreparationState(logged, vocabulary, min_country_rows)
+    return PreparationState(logged, vocabulary, min_country_rows, unknown_rows)
 
 
 def prepare(features: DataFrame, state: PreparationState, keep: list[str] | None = None) -> DataFrame:
     """Apply a fitted preparation: impute, bin, log, fixed logs, week as text, one-hot."""
-    rows = _binned(features, state.min_country_rows)
+    rows = _binned(features, state.min_country_rows, state.unknown_rows)
     rows = prep.apply_log(rows, state.logged)
     rows = prep.log_scale(rows)
     rows = prep.week_as_category(rows)

@@ -63,16 +63,18 @@ def numeric_columns(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def impute_country(df: DataFrame, fill_counts: list[str] | None = None) -> DataFrame:
+def impute_country(df: DataFrame, fill_counts: list[str] | None = None,
+                   unknown_rows: int | None = None) -> DataFrame:
     """Null country becomes 'unknown' with the null group's size as its count.
 
     Any other null among ``fill_counts`` (default: device users, address users
-    and average spend) becomes 0.  The null group's size is one scalar
-    aggregate, planned as a subquery.
+    and average spend) becomes 0.  The null group's size is ``unknown_rows``, as
+    fitted, or else counted in ``df`` by one scalar aggregate.
     """
     if fill_counts is None:
         fill_counts = ["device_id_unique_users", "ip_users", "avg_purchase"]
-    null_rows = df.agg(F.count_if(F.col("country").isNull())).scalar()
+    null_rows = (F.lit(unknown_rows) if unknown_rows is not None
+                 else df.agg(F.count_if(F.col("country").isNull())).scalar())
     missing = F.col("country").isNull()
     out = df.withColumns({
         "country_count": F.when(missing, null_rows).otherwise(F.col("country_count")),

@@ -39,22 +39,29 @@ def scan_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ip_ranges(spark, data_dir)
 
 
-def enrichment_report(enriched: DataFrame) -> DataFrame:
-    """Matched, unmatched and multiply matched purchase rows of an enriched table.
+def match_counts(purchases: DataFrame, enriched: DataFrame) -> DataFrame:
+    """How many purchase rows of an enriched table matched no, one or several ranges.
 
-    A purchase row matching k ranges appears k times; rows are told apart by
-    all 12 purchase columns, so repeats of one row count together.
+    Matches depend on the address alone.  So an address's enriched rows over its
+    purchase rows give the matches of each, and repeated purchases count singly.
     """
-    purchase_cols = ENRICHED_COLUMNS[:12]
-    per_row = enriched.groupBy(*purchase_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.count("country").alias("matches"))
-    return per_row.agg(
-        F.count(F.lit(1)).alias("distinct_purchase_rows"),
-        F.sum(F.when(F.col("matches") == 0, F.col("n"))).alias("unmatched_rows"),
-        F.sum(F.when(F.col("matches") == 1, F.col("n"))).alias("matched_once_rows"),
-        F.sum(F.when(F.col("matches") > 1, F.col("n"))).alias("multi_match_rows"),
-        F.sum("n").alias("enriched_rows"),
-    )
+    bought = purchases.groupBy("ip_address").agg(F.count("*").alias("purchases"))
+    placed = enriched.groupBy(F.col("ip_address").alias("placed_address")).agg(
+        F.count("*").alias("rows"), F.count("lower_bound_ip_address").alias("matches"))
+    both = bought.join(placed, F.col("ip_address").eqNullSafe(F.col("placed_address")))
+
+    def total(column: str, condition: str = "true"):
+        return F.coalesce(F.sum(F.when(F.expr(condition), F.col(column))), F.lit(0))
+
+    return both.agg(total("purchases").alias("purchase_rows"), total("purchases", "matches > 0").alias("matched_rows"),
+                    total("purchases", "matches = 0").alias("unmatched_rows"),
+                    total("purchases", "matches >= 2 * purchases").alias("multiply_matched_rows"),
+                    total("rows").alias("enriched_rows"))
+
+
+def enrichment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``match_counts`` of the stored enriched table; fails if none was stored."""
+    return match_counts(read_purchases(spark, data_dir), read_enriched(spark, data_dir))
 
 
 def store_enriched_table(spark: SparkSession, data_dir: str) -> str:
@@ -66,23 +73,15 @@ def enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every purchase in a country, store the enriched table and return it.
 
     Re-running stores a new run that replaces the previous one for every reader.
-    ``enrichment_report`` on the result gives the match counts.
+    ``enrichment_report`` gives its match counts.
     """
     store_enriched_table(spark, data_dir)
     return store_for(spark, data_dir).read(ENRICHED_TABLE)
 
 
 def scan_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read back the stored enriched table instead of joining again.
-
-    ``read_enriched`` fails when nothing was stored; this job stores the table
-    once in that case, so it can run on its own.
-    """
-    try:
-        return read_enriched(spark, data_dir)
-    except StoredTableMissingError:
-        store_enriched_table(spark, data_dir)
-        return read_enriched(spark, data_dir)
+    """Read back the stored enriched table; fails clearly if ``enrich_purchases`` never stored one."""
+    return read_enriched(spark, data_dir)
 
 
 def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -214,8 +214,11 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_distinct(devices, "device_id", "device_code")
 
 
-def approx_device_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per device (HyperLogLog++, relative error ``rsd``)."""
+def approx_device_users(spark: SparkSession, data_dir: str, log_size: int = 12) -> DataFrame:
+    """Estimated distinct users per device, within about 2% at the default sketch size.
+
+    These sketches stay a few bytes for devices with few users.
+    """
     rows = read_purchases(spark, data_dir).filter(F.col("device_id").isNotNull())
     return rows.groupBy("device_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("device_id_unique_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).alias("device_id_unique_users"))

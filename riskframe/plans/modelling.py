@@ -10,6 +10,9 @@ model) on validation and test rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import evaluate as ev
 from riskframe.operators import model as md
 from riskframe.operators.encoding import rank_distinct
+from riskframe.operators.importance import compare_importance
 from riskframe.operators.scores import user_labels
 from riskframe.operators.split import assign_split, split_of
 from riskframe.plans.base import feature_rows, store_for
@@ -88,13 +92,21 @@ def trained_model(spark: SparkSession, data_dir: str, variant: str, trees: int =
     return GBTClassificationModel.load(path)
 
 
+def trained_models(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> dict[str, GBTClassificationModel]:
+    """Both models.  Missing ones are trained at the same time, as neither fills a cluster."""
+    matrix(spark, data_dir)  # stored before both read it
+    with ThreadPoolExecutor(2) as pool:
+        runs = {v: pool.submit(inheritable_thread_target(spark)(trained_model), spark, data_dir, v, trees)
+                for v in ("full", "nonflash")}
+        return {variant: run.result() for variant, run in runs.items()}
+
+
 def train_boosted_trees(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> DataFrame:
     """Fit (or load) the full and non-flash models; one summary row per model."""
     state = preparation_state(spark, data_dir)
     train = matrix(spark, data_dir).filter(F.col("split") == "train")
     rows = []
-    for variant in ("full", "nonflash"):
-        model = trained_model(spark, data_dir, variant, trees)
+    for variant, model in trained_models(spark, data_dir, trees).items():
         part = train if variant == "full" else train.filter(~F.col("is_flash"))
         rows.append((variant, model.getNumTrees, md.DEPTH, md.STEP, part.count(), len(state.inputs)))
     return spark.createDataFrame(
@@ -108,8 +120,9 @@ def score_probability(spark: SparkSession, data_dir: str, trees: int = md.TREES)
     """
     held = matrix(spark, data_dir).filter(F.col("split").isin("val", "test"))
     cols = ["variant", "split", "user_id", "is_flash", F.col("label").cast("int").alias("class"), "score"]
-    full = md.score(trained_model(spark, data_dir, "full", trees), held).withColumn("variant", F.lit("full"))
-    nonflash = md.score(trained_model(spark, data_dir, "nonflash", trees),
+    models = trained_models(spark, data_dir, trees)
+    full = md.score(models["full"], held).withColumn("variant", F.lit("full"))
+    nonflash = md.score(models["nonflash"],
                         held.filter(~F.col("is_flash"))).withColumn("variant", F.lit("nonflash"))
     return full.select(*cols).unionByName(nonflash.select(*cols))
 
@@ -127,8 +140,8 @@ def model_variants(spark: SparkSession, data_dir: str, trees: int = md.TREES) ->
 def feature_importance(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> DataFrame:
     """Normalised importance of every model input, per model."""
     state = preparation_state(spark, data_dir)
-    parts = [md.importances(spark, trained_model(spark, data_dir, v, trees), state.inputs, v)
-             for v in ("full", "nonflash")]
+    parts = [md.importances(spark, model, state.inputs, v)
+             for v, model in trained_models(spark, data_dir, trees).items()]
     return parts[0].unionByName(parts[1])
 
 
@@ -137,3 +150,13 @@ def fraud_experiment(spark: SparkSession, data_dir: str, trees: int = md.TREES)
     combine into the hybrid and report every metric of every variant on validation
     and test rows (variant, metric, val, test)."""
     return ev.metrics_report(model_variants(spark, data_dir, trees))
+
+
+def model_roc_curves(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> DataFrame:
+    """Receiver operating curves of the trained full, non-flash and hybrid models."""
+    return ev.roc_points(model_variants(spark, data_dir, trees))
+
+
+def model_top_features(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most important inputs of both trained models, side by side by rank."""
+    return compare_importance(feature_importance(spark, data_dir), k)

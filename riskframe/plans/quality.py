@@ -112,15 +112,19 @@ def ingest_partner_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad partner lines with file name, line number, text and reason."""
-    rows = feed_store(spark, data_dir).read_all(FEED_TABLE, FEED_SCHEMA)
+    """Bad partner lines with file name, line number, text and reason, new files ingested first."""
+    store = feed_store(spark, data_dir)
+    ingest_feed(spark, read_partner_feed(spark, data_dir), store)
+    rows = store.read_all(FEED_TABLE, FEED_SCHEMA)
     return rows.filter(F.col("kind") == "bad").select("file_name", "line_no", "line", "reason")
 
 
 def partner_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: lines, repeated, skipped, good and bad lines."""
-    rows = feed_store(spark, data_dir).read_all(FEED_TABLE, FEED_SCHEMA)
-    return rows.filter(F.col("kind") == "file").select("file_name", "lines", "repeated", "skipped", "good", "bad")
+    """Per file: lines, repeated, skipped, good and bad lines, new files ingested first."""
+    store = feed_store(spark, data_dir)
+    ingest_feed(spark, read_partner_feed(spark, data_dir), store)
+    rows = store.read_all(FEED_TABLE, FEED_SCHEMA).filter(F.col("kind") == "file")
+    return rows.select("file_name", "lines", *[F.col(c).alias(f"{c}_lines") for c in ("repeated", "skipped", "good", "bad")])
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

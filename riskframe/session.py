@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="riskframe-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
@@ -50,15 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def dataset_tag(data_dir: str) -> str:
+def dataset_tag(spark: SparkSession, data_dir: str) -> str:
     """A short stable name for an input folder, used to keep stored tables apart."""
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha1(store.makeQualified(path).toString().encode()).hexdigest()[:10]
     return f"{base}-{digest}"
 
 
 # Version of the stored-table layout; a new version starts from empty tables.
-LAYOUT_VERSION = "layout-3"
+LAYOUT_VERSION = "layout-4"
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -69,4 +74,4 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """
     namespace = spark.conf.get("riskframe.work.namespace", "") or "shared"
     return "/".join([checkpoint_root(spark), "riskframe", LAYOUT_VERSION, namespace,
-                     dataset_tag(data_dir), *parts])
+                     dataset_tag(spark, data_dir), *parts])

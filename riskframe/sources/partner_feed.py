@@ -26,15 +26,15 @@ TYPED_COLUMNS = ["file_name", "line_no", *HEADER_FIELDS]
 
 
 def clean_line(line: Column) -> Column:
-    text = F.regexp_replace(line, "^\ufeff", "")
-    text = F.regexp_replace(text, "\r$", "")
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    """The line without byte-order mark, carriage returns and blanks at its ends, in any order."""
+    return F.regexp_replace(line, "^[\ufeff \t]+|[ \t\r]+$", "")
 
 
 def _unquote(field: Column) -> Column:
     trimmed = F.regexp_replace(field, r"^[ \t]+|[ \t]+$", "")
     quoted = trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) >= 2)
     inner = F.regexp_replace(F.substring(trimmed, 2, 2 ** 30), '"$', "")
+    inner = F.regexp_replace(inner, r"^[ \t]+|[ \t]+$", "")
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(trimmed)
 
 

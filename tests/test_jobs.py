@@ -137,7 +137,7 @@ def test_partner_feed_matches_brute_force(spark, request, folder):
     assert got == _brute_force_feed(os.path.join(data_dir, "partner_feed.parquet"))
     again = quality.ingest_partner_feed(spark, data_dir).count()
     assert again == len(got)
-    counts = quality.partner_feed_counts(spark, data_dir).agg(F.sum("good")).first()[0]
+    counts = quality.partner_feed_counts(spark, data_dir).agg(F.sum("good_lines")).first()[0]
     assert counts == len(got)
 
 
