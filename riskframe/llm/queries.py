@@ -17,10 +17,7 @@ from riskframe.llm import (
     toxicity,
     vector_search,
 )
-
-
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+from riskframe.llm.storage import read_table
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +27,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vocabulary = byte_bpe.read_vocabulary()
     encode, decode = byte_bpe.encoder(vocabulary), byte_bpe.decoder(vocabulary)
-    tokens = _table(spark, data_dir, "documents").select("doc_id", encode("text").alias("tokens"))
+    tokens = read_table(spark, data_dir, "documents").select("doc_id", encode("text").alias("tokens"))
     ids = F.col("tokens.ids")
     return tokens.select(
         "doc_id",
@@ -41,7 +38,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document, how many were dropped as repeated, and a digest of the rest."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = line_runs.drop_repeated_lines(docs)
     return kept.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
@@ -49,7 +46,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parts of credentials in each document: counts, a digest of the strong parts and all spans."""
-    found = secret_scan.scan(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = secret_scan.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     names = F.array(*[F.lit(kind.name) for kind in secret_scan.KINDS])
     strong = [n for n, kind in enumerate(secret_scan.KINDS) if kind.strong]
 
@@ -68,13 +65,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches, by whole-number inner product, of every fiftieth vector."""
-    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth of them is never learned from."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = language.train(docs.where(~held_out), language.read_pieces())
     found = language.predict(docs.select("doc_id", "text"), model)
@@ -83,7 +80,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
-    pages = _table(spark, data_dir, "pages")
+    pages = read_table(spark, data_dir, "pages")
     text = pages.select("page_id", "url", page_text.extract_text("html").alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -93,8 +90,8 @@ TOXIC = 0.15  # a document is toxic from this probability on; clean ones stay fa
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of good quality and of toxicity for every document, and whether it is toxic."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    chain = toxicity.train(docs, _table(spark, data_dir, "labels"), ["quality", "toxic"])
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    chain = toxicity.train(docs, read_table(spark, data_dir, "labels"), ["quality", "toxic"])
     scored = docs.select("doc_id", toxicity.scorer(chain)("text").alias("p"))
     return scored.select("doc_id", F.col("p.quality").alias("quality_score"), F.col("p.toxic").alias("toxic_score"),
                          (F.col("p.toxic") >= TOXIC).alias("toxic"))
@@ -102,15 +99,15 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
-    return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count of every document and the group of near duplicates it belongs to."""
-    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a word model; a seventh of them is never counted."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    return interpolation.score_texts(_table(spark, data_dir, "documents"), held_out)
+    return interpolation.score_texts(read_table(spark, data_dir, "documents"), held_out)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.session import checkpoint_root
 
@@ -19,3 +19,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/riskframe-llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, for jobs that hand its texts to Python.
+
+    Texts may be long, so the session's Arrow batches are set to few rows.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

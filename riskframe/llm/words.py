@@ -111,17 +111,28 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(raw, begin, end), owner
 
 
+def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return batches[0] if len(batches) == 1 else pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of at most ``max_bytes`` of text (or one longer text) and 65,536 rows."""
+    """The rows in slices of up to ``max_bytes`` of text (or one longer text) and 65,536 rows,
+    however many rows Arrow's batches hold."""
+    waiting: list[pa.RecordBatch] = []
+    total = rows = 0
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        total, begin = 0, 0
-        for i, size in enumerate(sizes.tolist()):
-            if i > begin and total + size > max_bytes or i - begin == 65536:
-                yield batch.slice(begin, i - begin)
-                total, begin = 0, i
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
+        begin = 0
+        for i, size in enumerate(sizes):
+            if rows and (total + size > max_bytes or rows == 65536):
+                if i > begin:
+                    waiting.append(batch.slice(begin, i - begin))
+                yield _merged(waiting)
+                waiting, total, rows, begin = [], 0, 0, i
             total += size
-        yield batch.slice(begin)
+            rows += 1
+        if len(sizes) > begin:
+            waiting.append(batch.slice(begin))
+    if waiting:
+        yield _merged(waiting)

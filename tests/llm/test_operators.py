@@ -142,9 +142,9 @@ def test_benchmark_items_with_other_values(spark):
 
 
 def test_toxic_texts_are_told_apart(spark):
-    # "vile" and "foul" stand for toxic words.
+    # "vile" and "foul" stand for toxic words; as in real texts, most other words are rare.
     rng = random.Random(6)
-    rows = [(i, " ".join(words(40, i) + ([rng.choice(["vile", "foul"])] * 2 if i % 4 == 0 else [])), int(i % 4 == 0), i % 2) for i in range(400)]
+    rows = [(i, " ".join(words(40, i, 20_000) + ([rng.choice(["vile", "foul"])] * 2 if i % 4 == 0 else [])), int(i % 4 == 0), i % 2) for i in range(400)]
     docs = spark.createDataFrame(rows, DOCS + ", toxic int, quality int")
     chain = toxicity.train(docs.select("doc_id", "text"), docs.where("doc_id < 300").select("doc_id", "toxic", "quality"), ["quality", "toxic"])
     held = docs.where("doc_id >= 300").select("toxic", toxicity.scorer(chain)("text").alias("p")).collect()
