@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import byte_bpe, decontamination, line_runs, near_duplicates, toxicity
 from riskframe.llm.queries import TOXIC
-from riskframe.llm.storage import stored
+from riskframe.llm.storage import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without the documents that the toxicity chain, trained on the folder's labels, rejects."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labels = read_table(spark, data_dir, "labels")
     score = toxicity.scorer(toxicity.train(docs, labels, ["quality", "toxic"]))
     return docs.where(score("text")["toxic"] < TOXIC)
 
@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without documents that hold an item of the folder's benchmark."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    leaks = decontamination.contaminated(docs, read_table(spark, data_dir, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the folder's documents."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
