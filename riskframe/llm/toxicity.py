@@ -100,7 +100,7 @@ def _choose_features(sample: DataFrame, categories: list[str]) -> list[np.ndarra
 
 
 def fit_logistic(row: np.ndarray, column: np.ndarray, earlier: np.ndarray, target: np.ndarray,
-                 size: int, steps: int = 250, rate: float = 0.1, shrink: float = 1e-5) -> tuple[np.ndarray, float]:
+                 size: int, steps: int = 2000, rate: float = 0.1, shrink: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression, by Adam steps over all rows.
 
     The rows' binary inputs are (row, column) pairs; ``earlier`` holds dense ones.
