@@ -29,8 +29,8 @@ _SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # U
 # words with one leading space, and before the last character of white space.
 PIECES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-KNOWN_PIECES = 400_000  # a task starts a new table beyond this many pieces
-SLICE_CHARS = 2_000_000
+KNOWN_PIECES = 100_000  # a task starts a new table beyond this many pieces
+SLICE_CHARS = 500_000
 
 
 def read_vocabulary(path: str | None = None) -> str:

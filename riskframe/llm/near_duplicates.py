@@ -126,6 +126,18 @@ def _needed(size: np.ndarray) -> np.ndarray:
     return -(-PERCENT * size // 100)
 
 
+def _bitmaps(token: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """One bitmap for each set ``token[edges[i]:edges[i + 1]]``: a bit is the parity of the shingles hashed to it."""
+    bit = (mix(token) % np.uint64(BITMAP_BITS)).astype(np.int64)
+    out = [np.zeros(0, dtype=np.int64)]
+    for at in range(0, len(edges) - 1, 1000):
+        here = edges[at:at + 1001]
+        row = np.repeat(np.arange(len(here) - 1), np.diff(here))
+        odd = np.bincount(row * BITMAP_BITS + bit[here[0]:here[-1]], minlength=(len(here) - 1) * BITMAP_BITS) % 2 == 1
+        out.append(np.packbits(odd, bitorder="little").view(np.int64))
+    return np.concatenate(out)
+
+
 def _sets(table: pa.Table) -> pa.Table:
     """Every document of one slice, with its shared shingles (rarest first) if it can link at all."""
     head = table.filter(pa.compute.is_valid(table["ids"]))
@@ -146,9 +158,7 @@ def _sets(table: pa.Table) -> pa.Table:
     token, owner = token[order], owner[order]
     offsets = np.append(0, np.cumsum(np.where(able, shared, 0)))
     begin = offsets[:-1][able]
-    odd = np.bincount(np.cumsum(able)[owner].astype(np.int64) * BITMAP_BITS - BITMAP_BITS + (mix(token) % np.uint64(BITMAP_BITS)).astype(np.int64),
-                      minlength=able.sum() * BITMAP_BITS) % 2 == 1
-    bitmap = np.packbits(odd, bitorder="little").view(np.int64)
+    bitmap = _bitmaps(token, np.append(begin, len(token)))
     keys = np.stack([np.minimum.reduceat(mix(token ^ seed), begin) if len(begin) else np.zeros(0, dtype=np.uint64) for seed in _SEEDS], axis=1)
 
     def lists(values: np.ndarray, per_row: int | None) -> pa.Array:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PER_PART = 2_000_000
+PER_PART = 1_000_000
 
 
 def part_bits(texts: DataFrame, text: str = "text") -> int:

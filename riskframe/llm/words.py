@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
 _WINDOW = 1 << 16
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -105,10 +106,19 @@ def span_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarr
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the index of the text holding it."""
+    """Hash of every word in order, and the index of the text holding it.
+
+    Whole texts are hashed about ``SLICE_BYTES`` at a time, as hashing takes many times their size.
+    """
     raw, starts = text_bytes(texts)
-    begin, end, owner = word_spans(raw, starts)
-    return span_hashes(raw, begin, end), owner
+    edges = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(raw), SLICE_BYTES)), len(starts) - 1))
+    hashes, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        part = raw[starts[first]:starts[last]]
+        begin, end, owner = word_spans(part, starts[first:last + 1] - starts[first])
+        hashes.append(span_hashes(part, begin, end))
+        owners.append(owner + first)
+    return np.concatenate(hashes), np.concatenate(owners)
 
 
 def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -116,7 +126,7 @@ def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices of up to ``max_bytes`` of text (or one longer text) and 65,536 rows,
     however many rows Arrow's batches hold."""
     waiting: list[pa.RecordBatch] = []
