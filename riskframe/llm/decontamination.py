@@ -2,9 +2,10 @@
 
 Numbers, names and units become typed placeholders, so a question asked again
 with other values keeps its template.  Windows of template words are joined by
-hash.  Then the values behind the placeholders are compared: over one passage,
-each benchmark value must always stand for the same document value and the
-other way round.  Passages that fail are coincidences.
+hash.  Passages copied word for word count as they are.  In others the values
+behind the placeholders are compared: over one passage, each benchmark value
+must always stand for the same document value and the other way round.  Passages
+that fail are coincidences.
 
 A document matches an item when windows in step cover ``MIN_WORDS`` words, or
 the whole item if that is shorter.  Items under ``SHORTEST`` words are too short
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.words import PUNCTUATION, UP, mix, slices, span_hashes, text_bytes, word_spans
@@ -99,6 +100,15 @@ def _windows(key: str, lengths: list[int], wanted: np.ndarray | None = None):
     return windows
 
 
+def _words_under(windows: Column) -> Column:
+    """How many words an array of windows, each (at, length), covers."""
+    return F.aggregate(
+        F.array_sort(windows), F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("end")),
+        lambda s, w: F.struct((s["total"] + w["at"] + w["length"] - F.greatest(w["at"], s["end"])).alias("total"),
+                              (w["at"] + w["length"]).alias("end")),
+        lambda s: s["total"])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id") -> DataFrame:
     """(doc_id, item_id, matched_words, changed_slots) for every document that holds a benchmark item."""
@@ -115,15 +125,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
         asked.select("item_id", F.col("at").alias("item_at"), "window", "length", "words", "slots"), ["window", "length"])
     passage = ["doc_id", "item_id", "step"]
     pairs = pairs.withColumn("step", F.col("at") - F.col("item_at"))
+    window = F.struct(F.col("item_at").alias("at"), "length")
     covered = pairs.groupBy(*passage).agg(
-        (F.countDistinct("item_at") + F.max("length") - 1).alias("matched"), F.max("words").alias("words"))
+        _words_under(F.collect_set(window)).alias("matched"),
+        _words_under(F.collect_set(F.when(F.col("slots") == F.col("doc_slots"), window))).alias("copied"),
+        F.least(F.lit(MIN_WORDS), F.max("words")).alias("needed"))
     values = (pairs.select(*passage, F.explode(F.arrays_zip("slots", "doc_slots")).alias("v"))
               .select(*passage, F.col("v.slots").alias("asked"), F.col("v.doc_slots").alias("held")).distinct())
     consistent = values.groupBy(*passage).agg(
         F.count("*").alias("n"), F.countDistinct("asked").alias("n_asked"), F.countDistinct("held").alias("n_held"),
         F.count_if(F.col("asked") != F.col("held")).alias("changed"))
-    return (covered.where(F.col("matched") >= F.least(F.lit(MIN_WORDS), F.col("words")))
+    return (covered.where("matched >= needed")
             .join(consistent, passage, "left")
-            .where("n is null or (n = n_asked and n = n_held)")
+            .where("copied >= needed or n is null or (n = n_asked and n = n_held)")
             .groupBy("doc_id", "item_id")
             .agg(F.max("matched").alias("matched_words"), F.min(F.coalesce("changed", F.lit(0))).alias("changed_slots")))

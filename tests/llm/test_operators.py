@@ -134,11 +134,13 @@ def test_languages_of_held_out_texts(spark):
 def test_benchmark_items_with_other_values(spark):
     item = "A train with 40 cars leaves the station and each of its cars carries 12 tons of grain to Paris and then 40 more"
     texts = [None, "", item, "Before. " + item.replace("40", "55").replace("12", "7") + ". After.",
-             item.replace("40", "55", 1), "Nothing of the kind is asked in this text at all, only words."]
+             item.replace("40", "55", 1), "Nothing of the kind is asked in this text at all, only words.",
+             item.replace("40", "55", 1).replace("12", "7").replace("Paris", "Rome")]
     got = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), DOCS),
                                        spark.createDataFrame([(7, item), (8, None), (9, "Two words")], "item_id long, text string"))
     found = {(r.doc_id, r.item_id): r.changed_slots for r in got.collect()}
-    assert set(found) == {(2, 7), (3, 7)} and found[2, 7] == 0 and found[3, 7] > 0
+    # Text 4 copies 20 words in a row; in text 6, 40 stands for two values and too few words in a row are the same.
+    assert set(found) == {(2, 7), (3, 7), (4, 7)} and found[2, 7] == 0 and found[3, 7] > 0
 
 
 def test_toxic_texts_are_told_apart(spark):
