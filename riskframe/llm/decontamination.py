@@ -84,18 +84,23 @@ def _windows(key: str, lengths: list[int], wanted: np.ndarray | None = None):
                 n = len(owner) - length + 1
                 if n <= 0:
                     continue
-                total = np.full(n, length, dtype=np.uint64)
-                for i in range(length):
-                    total += template[i:n + i] * UP[i + 1]
-                total = mix(total)
-                keep = (owner[:n] == owner[length - 1:]) & (2 * (slots[length:] - slots[:n]) <= length)
-                keep &= maybe[total >> shift] if wanted is not None else (size[owner[:n]] == length) | (length == WINDOW)
-                at = np.flatnonzero(keep)
-                values = [word[i:i + length][slot[i:i + length]].view(np.int64) for i in at]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).take(pa.array(owner[at])), pa.array(at - first[at]), pa.array(total[at].view(np.int64)),
-                     pa.array(np.full(len(at), length, dtype=np.int32)), pa.array(size[owner[at]]), pa.array(values, pa.list_(pa.int64()))],
-                    [key, "at", "window", "length", "words", "slots"])
+                keep = owner[:n] == owner[length - 1:]
+                if wanted is None:
+                    keep &= (size[owner[:n]] == length) | (length == WINDOW)
+                filled = slots[length:] - slots[:n]
+                # Copies are found by their actual words, others by their template unless it is mostly placeholders.
+                for copied, words, able in ((True, word, keep), (False, template, keep & (filled > 0) & (2 * filled <= length))):
+                    total = np.full(n, length, dtype=np.uint64)
+                    for i in range(length):
+                        total += words[i:n + i] * UP[i + 1]
+                    total = mix(total)
+                    at = np.flatnonzero(able & maybe[total >> shift] if wanted is not None else able)
+                    values = [word[i:i + length][slot[i:i + length]].view(np.int64) for i in at]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(key).take(pa.array(owner[at])), pa.array(at - first[at]), pa.array(total[at].view(np.int64)),
+                         pa.array(np.full(len(at), length, dtype=np.int32)), pa.array(size[owner[at]]),
+                         pa.array(np.full(len(at), copied)), pa.array(values, pa.list_(pa.int64()))],
+                        [key, "at", "window", "length", "words", "copied", "slots"])
 
     return windows
 
@@ -112,25 +117,26 @@ def _words_under(windows: Column) -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  item_id: str = "item_id") -> DataFrame:
     """(doc_id, item_id, matched_words, changed_slots) for every document that holds a benchmark item."""
-    schema = "{} long, at long, window long, length int, words long, slots array<bigint>"
+    schema = "{} long, at long, window long, length int, words long, copied boolean, slots array<bigint>"
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text")).where("item_id is not null")
     lengths = list(range(SHORTEST, WINDOW + 1))
-    asked = items.mapInArrow(_windows("item_id", lengths), schema.format("item_id")).dropDuplicates(["item_id", "at", "length"])
+    asked = items.mapInArrow(_windows("item_id", lengths), schema.format("item_id")).dropDuplicates(["item_id", "at", "length", "copied"])
     # At most 2**FILTER_BITS positions, however large the benchmark is.
     wanted = asked.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("position"), "length").distinct().toPandas()
     used = sorted(set(wanted["length"].tolist()))
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     held = texts.mapInArrow(_windows("doc_id", used, wanted["position"].to_numpy(dtype=np.int64)), schema.format("doc_id"))
     pairs = held.select("doc_id", "at", "window", "length", F.col("slots").alias("doc_slots")).join(
-        asked.select("item_id", F.col("at").alias("item_at"), "window", "length", "words", "slots"), ["window", "length"])
+        asked.select("item_id", F.col("at").alias("item_at"), "window", "length", "words", "copied", "slots"), ["window", "length"])
     passage = ["doc_id", "item_id", "step"]
     pairs = pairs.withColumn("step", F.col("at") - F.col("item_at"))
     window = F.struct(F.col("item_at").alias("at"), "length")
     covered = pairs.groupBy(*passage).agg(
         _words_under(F.collect_set(window)).alias("matched"),
-        _words_under(F.collect_set(F.when(F.col("slots") == F.col("doc_slots"), window))).alias("copied"),
+        _words_under(F.collect_set(F.when(F.col("copied"), window))).alias("copied"),
         F.least(F.lit(MIN_WORDS), F.max("words")).alias("needed"))
-    values = (pairs.select(*passage, F.explode(F.arrays_zip("slots", "doc_slots")).alias("v"))
+    held_slots = F.when(F.col("copied"), F.col("slots")).otherwise(F.col("doc_slots"))
+    values = (pairs.select(*passage, F.explode(F.arrays_zip("slots", held_slots.alias("doc_slots"))).alias("v"))
               .select(*passage, F.col("v.slots").alias("asked"), F.col("v.doc_slots").alias("held")).distinct())
     consistent = values.groupBy(*passage).agg(
         F.count("*").alias("n"), F.countDistinct("asked").alias("n_asked"), F.countDistinct("held").alias("n_held"),

@@ -143,6 +143,18 @@ def test_benchmark_items_with_other_values(spark):
     assert set(found) == {(2, 7), (3, 7), (4, 7)} and found[2, 7] == 0 and found[3, 7] > 0
 
 
+def leaks(spark, texts, items):
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), DOCS),
+                                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_benchmark_items_made_of_values(spark):
+    items = ["Compute 12 + 34 - 5 * 6", "Continue 2 3 5 7 11 13 17 19 23 29 31 37 41 43", "Sort Ann Bob Carl Dora Emil Fay Gus Hal by age"]
+    texts = [f"Try this. {item}. Done." for item in items] + ["Compute 99 + 34 - 5 * 7", "Rows 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"]
+    assert leaks(spark, texts, items) == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_toxic_texts_are_told_apart(spark):
     # "vile" and "foul" stand for toxic words; as in real texts, most other words are rare.
     rng = random.Random(6)
