@@ -8,8 +8,10 @@ must always stand for the same document value and the other way round.  Passages
 that fail are coincidences.
 
 A document matches an item when windows in step cover ``MIN_WORDS`` words, or
-the whole item if that is shorter.  Items under ``SHORTEST`` words are too short
-to tell from chance.  Null and empty texts match nothing.
+the whole item if that is shorter.  Items under ``SHORTEST`` words must stand in
+the document with the same text, punctuation between the words included; a single
+word must be a sentence of its own.  In scripts written without spaces every
+character is a word.  Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import PUNCTUATION, UP, mix, slices, span_hashes, text_bytes, word_spans
+from riskframe.llm.words import PUNCTUATION, SPACE, UP, mix, slices, span_hashes, text_bytes, word_spans
 
 WINDOW = 8
 SHORTEST = 5
@@ -38,13 +40,50 @@ def _hashes_of(words: list[str]) -> np.ndarray:
     return np.sort(span_hashes(np.frombuffer("".join(words).encode(), dtype=np.uint8), ends - [len(w) for w in words], ends))
 
 
-def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every word: its text, its template word, its own hash, and whether it fills a slot."""
+def _within(code: np.ndarray, *ranges: tuple[int, int]) -> np.ndarray:
+    found = np.zeros(len(code), dtype=bool)
+    for low, high in ranges:
+        found |= (code >= low) & (code <= high)
+    return found
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes with plain punctuation, and every word's start, end and text."""
     raw, starts = text_bytes(texts)
+    at = np.flatnonzero(raw[:-2] >= 0xE0)
+    lead = raw[at].astype(np.int32)
+    code = (lead & 15) << 12 | (raw[at + 1].astype(np.int32) & 63) << 6 | raw[at + 2] & 63
+    wide = lead >= 0xF0
+    mark = ~wide & _within(code, (0x2000, 0x206F), (0x3000, 0x3004), (0x3008, 0x301F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20))
+    if mark.any():
+        raw = raw.copy()
+        stop = np.isin(code[mark], [0x3002, 0xFF01, 0xFF0E, 0xFF1A, 0xFF1F])
+        for i in range(3):
+            raw[at[mark] + i] = np.where(stop, ord("."), ord(" "))
     begin, end, owner = word_spans(raw, starts, PUNCTUATION)
+    # Thai, Lao, Burmese, Khmer, kana and Chinese characters; those of four bytes start with F0 A0 to F0 B3.
+    single = ~mark & np.where(wide, (lead == 0xF0) & _within(raw[at + 1], (0xA0, 0xB3)), _within(
+        code, (0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF)))
+    if single.any():
+        cuts = np.unique(np.concatenate([at[single], at[single] + 3 + wide[single]]))
+        word = np.searchsorted(begin, cuts, side="right") - 1
+        cuts = cuts[(cuts > begin[word]) & (cuts < end[word])]
+        parts = np.sort(np.concatenate([begin, cuts]))
+        owner = owner[np.searchsorted(begin, parts, side="right") - 1]
+        begin, end = parts, np.sort(np.concatenate([end, cuts]))
+    return raw, begin, end, owner
+
+
+def _templates(texts: pa.Array):
+    """For every word: its text, its template word, its own hash, and whether it is a sentence of its own.
+
+    Also a function for the hashes of the text from each word to the one ``n - 1`` words on.
+    """
+    raw, begin, end, owner = _words(texts)
     folded = raw.copy()
     accented = 1 + np.flatnonzero((raw[:-1] == 0xC3) & (raw[1:] < 0x9F))
     folded[accented] |= 0x20  # accented capitals of Western European languages
+    folded[SPACE[folded]] = ord(" ")
     word = span_hashes(folded, begin, end)
     digits = np.append(0, np.cumsum((raw >= 48) & (raw <= 57)))
     stops = np.append(0, np.cumsum(np.isin(raw, np.frombuffer(b".!?:\n", dtype=np.uint8))))
@@ -58,10 +97,10 @@ def _templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         inner[0] = False
         inner[1:] = (owner[1:] == owner[:-1]) & (stops[begin[1:]] == stops[end[:-1]])
     unit = np.isin(word, _hashes_of(UNITS))
-    unit[1:] &= number[:-1]
+    unit[1:] &= number[:-1] & (owner[1:] == owner[:-1])
     unit[:1] = False
     template = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(capital & inner, np.uint64(3), word)))
-    return owner, template, word, template < 4
+    return owner, template, word, ~inner & ~np.append(inner[1:], False), lambda n: span_hashes(folded, begin[:len(begin) - n + 1], end[n - 1:])
 
 
 def _windows(key: str, lengths: list[int], wanted: np.ndarray | None = None):
@@ -76,10 +115,15 @@ def _windows(key: str, lengths: list[int], wanted: np.ndarray | None = None):
         if wanted is not None:
             maybe[wanted] = True
         for batch in slices(batches):
-            owner, template, word, slot = _templates(batch.column("text"))
+            owner, template, word, alone, text_from = _templates(batch.column("text"))
             first = np.searchsorted(owner, owner)
             size = np.bincount(owner, minlength=batch.num_rows)
-            slots = np.append(0, np.cumsum(slot))
+            # An item's first word may be a name within the document's sentence.
+            opening = (first == np.arange(len(owner))) & (template > 3)
+            named = np.where(opening, np.uint64(3), template)
+            forms = [(True, word, template < 4, True), (False, template, template < 4, True)]
+            if wanted is None:
+                forms.append((False, named, named < 4, opening))
             for length in lengths:
                 n = len(owner) - length + 1
                 if n <= 0:
@@ -87,13 +131,21 @@ def _windows(key: str, lengths: list[int], wanted: np.ndarray | None = None):
                 keep = owner[:n] == owner[length - 1:]
                 if wanted is None:
                     keep &= (size[owner[:n]] == length) | (length == WINDOW)
-                filled = slots[length:] - slots[:n]
                 # Copies are found by their actual words, others by their template unless it is mostly placeholders.
-                for copied, words, able in ((True, word, keep), (False, template, keep & (filled > 0) & (2 * filled <= length))):
-                    total = np.full(n, length, dtype=np.uint64)
-                    for i in range(length):
-                        total += words[i:n + i] * UP[i + 1]
-                    total = mix(total)
+                for copied, words, slot, starts in forms if length >= SHORTEST else forms[:1]:
+                    able = keep & (starts if starts is True else starts[:n])
+                    if not copied:
+                        slots = np.append(0, np.cumsum(slot))
+                        filled = slots[length:] - slots[:n]
+                        able &= (filled > 0) & (2 * filled <= length)
+                    if length < SHORTEST:
+                        total = text_from(length)
+                        able = able & alone if length == 1 else able
+                    else:
+                        total = np.full(n, length, dtype=np.uint64)
+                        for i in range(length):
+                            total += words[i:n + i] * UP[i + 1]
+                        total = mix(total)
                     at = np.flatnonzero(able & maybe[total >> shift] if wanted is not None else able)
                     values = [word[i:i + length][slot[i:i + length]].view(np.int64) for i in at]
                     yield pa.RecordBatch.from_arrays(
@@ -119,8 +171,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """(doc_id, item_id, matched_words, changed_slots) for every document that holds a benchmark item."""
     schema = "{} long, at long, window long, length int, words long, copied boolean, slots array<bigint>"
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text")).where("item_id is not null")
-    lengths = list(range(SHORTEST, WINDOW + 1))
-    asked = items.mapInArrow(_windows("item_id", lengths), schema.format("item_id")).dropDuplicates(["item_id", "at", "length", "copied"])
+    lengths = list(range(1, WINDOW + 1))
+    asked = items.mapInArrow(_windows("item_id", lengths), schema.format("item_id")).dropDuplicates(["item_id", "at", "length", "window"])
     # At most 2**FILTER_BITS positions, however large the benchmark is.
     wanted = asked.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("position"), "length").distinct().toPandas()
     used = sorted(set(wanted["length"].tolist()))

@@ -155,6 +155,16 @@ def test_benchmark_items_made_of_values(spark):
     assert leaks(spark, texts, items) == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_short_benchmark_items_in_running_text(spark):
+    items = ["What is the capital of the largest country in Europe", "How many legs has a spider", "What is 2+2?", "Photosynthesis",
+             "小明有多少个苹果和梨", "Name the\nred planet"]
+    texts = ["They asked me What is the capital of the largest country in Europe and I left", "so “How many legs has a spider” was easy",
+             "asked what is 2+2 again", "First. Photosynthesis. Then more", "老师问小明有多少个苹果和梨。他不知道", "please name the red planet now",
+             "what is 2-2", "We explain photosynthesis here", "小明有苹果", None, "",
+             "They asked me What is the capital of the largest country in Asia and I left"]
+    assert leaks(spark, texts, items) == {(i, i) for i in range(6)} | {(11, 0)}
+
+
 def test_toxic_texts_are_told_apart(spark):
     # "vile" and "foul" stand for toxic words; as in real texts, most other words are rare.
     rng = random.Random(6)
