@@ -14,6 +14,7 @@ pages never fail; without content the text is empty.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,6 +28,19 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 LEFT_OUT = frozenset("head title script style noscript template nav aside footer form button select option textarea "
                      "input iframe object svg canvas menu dialog audio video map".split())
 PARAGRAPH_ENDS = frozenset("p div ul ol table h1 h2 h3 h4 h5 h6 section article main blockquote pre footer header nav aside".split())
+# Elements whose start ends an open one of these names, unless one of the others was opened since.
+_ROWS, _LISTS = frozenset(("table",)), frozenset(("ul", "ol", "menu"))
+ENDS = {
+    "li": (frozenset(("li",)), _LISTS),
+    "dt": (frozenset(("dt", "dd")), frozenset(("dl",))),
+    "dd": (frozenset(("dt", "dd")), frozenset(("dl",))),
+    "option": (frozenset(("option",)), frozenset(("select", "datalist"))),
+    "optgroup": (frozenset(("option", "optgroup")), frozenset(("select",))),
+    "td": (frozenset(("td", "th")), _ROWS),
+    "th": (frozenset(("td", "th")), _ROWS),
+    "tr": (frozenset(("tr",)), _ROWS),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset(("tbody", "thead", "tfoot", "tr")), _ROWS)),
+}
 ARTICLE = frozenset(("article", "main"))
 CONTAINERS = frozenset(("body", "div", "section", "table"))
 BOILERPLATE = re.compile(
@@ -52,8 +66,17 @@ class _Lines(HTMLParser):
         self.serial = 0
         # Open elements: name, whether left out, the region (serial number), whether within an article.
         self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list, {"": [0]})  # of the open elements, by name
         self.articles: set[int] = set()
 
+    def last(self, names) -> int:
+        """Place of the innermost open element with one of the names, or -1."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
+
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
@@ -70,7 +93,13 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         if tag in PARAGRAPH_ENDS and self.open[-1][0] == "p":
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
+        if tag in ENDS:
+            names, within = ENDS[tag]
+            limit = self.last(within)
+            # The outermost of them: a group of rows ends with its last row.
+            if ended := [self.places[name][-1] for name in names if self.places.get(name) and self.places[name][-1] > limit]:
+                self.close_from(min(ended))
         _, out, region, inside = self.open[-1]
         if not out:
             out = tag in LEFT_OUT or tag == "header" and not inside or bool(attrs) and tag not in ("html", "body") and self._unwanted(attrs, inside)
@@ -80,6 +109,7 @@ class _Lines(HTMLParser):
             if tag in ARTICLE:
                 inside = True
                 self.articles.add(region)
+        self.places[tag].append(len(self.open))
         self.open.append((tag, out, region, inside))
 
     @staticmethod
@@ -102,10 +132,9 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
-        for i in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
+        place = self.last((tag,))
+        if place > (self.last(ENDS[tag][1]) if tag in ENDS else 0):
+            self.close_from(place)
 
     def handle_data(self, data) -> None:
         if not self.open[-1][1]:

@@ -187,6 +187,17 @@ def test_article_text():
     assert page_text.main_text("<div class=menu>a</div><div><p>" + "Plain text. " * 20 + "</div>") == ("Plain text. " * 20).strip()
 
 
+@pytest.mark.parametrize("listed", ["<select>" + "<option>Land" * 300 + "</select>", "<nav><ul>" + "<li>Land" * 300 + "</nav>",
+                                    "<nav>" + "<span>Land" * 300 + "</nav>", "<ul><li class=menu>Menu<li>Land</ul>"])
+def test_article_after_elements_without_end_tags(listed):
+    assert page_text.main_text(f"<body>{listed}<article><p>The article.</article>") == "The article."
+
+
+def test_items_end_where_the_next_begins():
+    rows = "<table><tr><td class=menu>Menu<td>One<tr><td>Two<table><tr><td>Inner</table></table>"
+    assert page_text.main_text(f"<article><ul><li class=menu>Menu<li>Point</ul>{rows}</article>") == "Point\n\nOne\n\nTwo\n\nInner"
+
+
 def test_word_model_counts_and_sums(spark):
     texts = [(i, None if i == 3 else " ".join(words(30, i % 50, 60))) for i in range(200)]
     rows = interpolation.score_texts(spark.createDataFrame(texts, DOCS), F.col("doc_id") % 7 == 2).collect()
