@@ -7,7 +7,9 @@ of the page whose smoothed ratio reaches the threshold are content.  Whole
 regions are kept, short lines included.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out by element and by class name.  Null or broken
+reader comments are left out by element and by class name.  An article whose own
+or wrapper's class name speaks against it is kept when the page has no other and
+no longer text.  Null or broken
 pages never fail; without content the text is empty.
 """
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,11 +46,16 @@ ENDS = {
 }
 ARTICLE = frozenset(("article", "main"))
 CONTAINERS = frozenset(("body", "div", "section", "table"))
+# A class name is boilerplate when it says nothing else: "related-posts" is, "has-sidebar" is not.
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
-    r"|newsletter|subscri\w+|sidebar|side-?bar|rail|menu|nav|navbar|navigation|breadcrumbs?|masthead|footer|comments?|commentlist"
-    r"|disqus|repl(?:y|ies)|shar(?:e|ing)|social|related|recommend\w*|login|signup|search|widgets?|toolbar|pag(?:er|ination))(?:$|[\s_-])",
-    re.IGNORECASE)
+    r"ads?|advert[a-z]*|adsense|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
+    r"|newsletter|subscri[a-z]+|sidebar|rail|menu|nav|navbar|navigation|breadcrumbs?|masthead|footer|comments?|commentlist"
+    r"|disqus|repl(?:y|ies)|shar(?:e|ing)|social|related|recommend[a-z]*|login|signup|search|widgets?|toolbar|pag(?:er|ination)", re.IGNORECASE)
+PLACES = re.compile(
+    r"site|page|main|top|bottom|left|right|primary|secondary|global|header|article|post|posts|entry|blog|user|reader|my|the|js|id"
+    r"|list|items?|box|bar|wrap|wrapper|container|area|section|block|inner|outer|body|content|thread|form|buttons?|links?|icons?|media"
+    r"|text|title|message|unit|slot|panel|column|col|row|group|stories|story|articles|[0-9x]*", re.IGNORECASE)
+COMMENTS = re.compile(r"comments?|commentlist|disqus|repl(?:y|ies)", re.IGNORECASE)
 HEADER = re.compile(r"(?:^|\s)(?:site-|page-|top-)?header(?:$|\s)", re.IGNORECASE)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -55,6 +63,20 @@ SMOOTHING = 2  # lines on either side
 SHARE = 0.1  # of the page's highest smoothed ratio
 
 
+@lru_cache(4096)
+def _named(value: str) -> str:
+    """What the names in a class, id or role say: "comments", "boilerplate" or nothing."""
+    found = ""
+    for name in value.split():
+        parts = re.split("[_-]+", re.sub("(?i)side-bar", "sidebar", name))
+        known = [part for part in parts if BOILERPLATE.fullmatch(part)]
+        if known and all(part in known or PLACES.fullmatch(part) for part in parts):
+            if any(COMMENTS.fullmatch(part) for part in known):
+                return "comments"
+            found = "boilerplate"
+    return found
+
+
 class _Lines(HTMLParser):
     """Collects (text, tags, region) lines while the page streams through."""
 
@@ -64,10 +86,13 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.serial = 0
-        # Open elements: name, whether left out, the region (serial number), whether within an article.
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        # Open elements: name, why left out (if at all), the region (serial number), whether within an article.
+        self.open: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
         self.places: defaultdict[str, list[int]] = defaultdict(list, {"": [0]})  # of the open elements, by name
         self.articles: set[int] = set()
+        # Articles that a class name calls boilerplate, with the number of the wrapper so named (0: their own name).
+        self.doubtful: dict[int, int] = {}
+        self.wrappers = 0
 
     def last(self, names) -> int:
         """Place of the innermost open element with one of the names, or -1."""
@@ -101,27 +126,41 @@ class _Lines(HTMLParser):
             if ended := [self.places[name][-1] for name in names if self.places.get(name) and self.places[name][-1] > limit]:
                 self.close_from(min(ended))
         _, out, region, inside = self.open[-1]
-        if not out:
-            out = tag in LEFT_OUT or tag == "header" and not inside or bool(attrs) and tag not in ("html", "body") and self._unwanted(attrs, inside)
+        wrapper = None
+        if out in ("", "boilerplate"):
+            why = ""
+            if tag in LEFT_OUT or tag == "header" and not inside:
+                why = "element"
+            elif attrs and tag not in ("html", "body"):
+                why = self._unwanted(attrs, inside)
+            if tag in ARTICLE and not inside and why != "element":
+                wrapper = self.wrappers if out else 0 if why else None
+                out = ""
+            else:
+                self.wrappers += why == "boilerplate" and not out and not inside
+                out = max(out, why)  # in the order of the alphabet the stricter reason comes last
         if tag in ARTICLE and not inside and not out or tag in CONTAINERS and not inside:
             self.serial += 1
             region = self.serial
             if tag in ARTICLE:
                 inside = True
-                self.articles.add(region)
+                if wrapper is None:
+                    self.articles.add(region)
+                else:
+                    self.doubtful[region] = wrapper
         self.places[tag].append(len(self.open))
         self.open.append((tag, out, region, inside))
 
     @staticmethod
-    def _unwanted(attrs, inside: bool) -> bool:
+    def _unwanted(attrs, inside: bool) -> str:
+        """Why an element is left out: "element" for good, "comments", or "boilerplate" but for articles in it."""
+        found = ""
         for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if value and name in ("class", "id", "role") and (BOILERPLATE.search(value) or not inside and HEADER.search(value)):
-                return True
-            if value and name == "style" and HIDDEN.search(value):
-                return True
-        return False
+            if name == "hidden" or name == "aria-hidden" and value == "true" or value and name == "style" and HIDDEN.search(value):
+                return "element"
+            if value and name in ("class", "id", "role"):
+                found = max(found, _named(value) or ("boilerplate" if not inside and HEADER.search(value) else ""))
+        return found
 
     def handle_startendtag(self, tag, attrs) -> None:
         self.handle_starttag(tag, attrs)
@@ -158,6 +197,12 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if any(region in parser.articles for _, _, region in lines):
         lines = [line for line in lines if line[2] in parser.articles]
+    elif parser.doubtful:
+        # Teasers in a sidebar are shorter than the page's text, an article in an oddly named wrapper is longer.
+        groups = defaultdict(list)
+        for line in lines:
+            groups[parser.doubtful.get(line[2])].append(line)
+        lines = max(groups.values(), key=lambda group: sum(len(text) for text, _, _ in group), default=[])
     if not lines:
         return ""
     ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))

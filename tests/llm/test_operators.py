@@ -198,6 +198,13 @@ def test_items_end_where_the_next_begins():
     assert page_text.main_text(f"<article><ul><li class=menu>Menu<li>Point</ul>{rows}</article>") == "Point\n\nOne\n\nTwo\n\nInner"
 
 
+@pytest.mark.parametrize("start", ["<article class='post has-sidebar'>", "<article class=tag-social>", "<article class=comments-open>", "<main class=widget>",
+                                   "<div class=widget><article>", "<div class=page-with-sidebar>", "<div class=sidebar-left><div><main>"])
+def test_class_names_do_not_hide_the_article(start):
+    teaser = "<div class=related-posts><article>More</article></div><div id=comments><article class=comment>" + "No! " * 50 + "</article></div>"
+    assert page_text.main_text(f"<body>{start}<p>The article.</p></article></main></div></div></div>{teaser}") == "The article."
+
+
 def test_word_model_counts_and_sums(spark):
     texts = [(i, None if i == 3 else " ".join(words(30, i % 50, 60))) for i in range(200)]
     rows = interpolation.score_texts(spark.createDataFrame(texts, DOCS), F.col("doc_id") % 7 == 2).collect()
