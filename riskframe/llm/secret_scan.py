@@ -81,24 +81,29 @@ def _lookup(values: list) -> Column:
 def link_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
     """The strong parts, and the weak ones with a strong part of another role within ``reach``.
 
-    Texts are cut into intervals of ``reach`` characters; a strong part is
-    copied to its own and the neighbouring intervals, so the join is on equal keys.
+    Texts are cut into intervals of ``reach`` characters, and the join is on
+    equal intervals.  A weak part is looked up by both its ends; a strong part is
+    copied to the intervals of its ends and those next to them.
     """
     parts = parts.withColumn("role", _lookup([k.role for k in KINDS])).withColumn("strong", _lookup([k.strong for k in KINDS]))
     strong, weak = parts.where("strong"), parts.where("not strong")
+
+    def cell(end: str) -> Column:
+        return F.floor(F.col(end) / reach)
+
     near = strong.select(
         F.col("doc").alias("s_doc"), F.col("digest").alias("s_digest"), F.col("role").alias("s_role"),
         F.col("start").alias("s_start"), F.col("end").alias("s_end"),
-        F.explode(F.sequence(F.floor(F.col("start") / reach) - 1, F.floor(F.col("end") / reach) + 1)).alias("cell"))
+        F.explode(F.array_distinct(F.array(cell("start") - 1, cell("start"), cell("end"), cell("end") + 1))).alias("s_cell"))
     covered = weak.join(
         strong.select(F.col("doc").alias("s_doc"), F.col("digest").alias("s_digest"), F.col("start").alias("s_start"),
                       F.col("end").alias("s_end")),
         F.col("doc").eqNullSafe(F.col("s_doc")) & (F.col("digest") == F.col("s_digest"))
         & (F.col("start") < F.col("s_end")) & (F.col("s_start") < F.col("end")), "left_anti")
-    linked = covered.join(
+    linked = covered.withColumn("cell", F.explode(F.array_distinct(F.array(cell("start"), cell("end"))))).join(
         near, F.col("doc").eqNullSafe(F.col("s_doc")) & (F.col("digest") == F.col("s_digest"))
-        & (F.floor(F.col("start") / reach) == F.col("cell")) & (F.col("role") != F.col("s_role"))
-        & (F.col("start") - F.col("s_end") <= reach) & (F.col("s_start") - F.col("end") <= reach), "left_semi")
+        & (F.col("cell") == F.col("s_cell")) & (F.col("role") != F.col("s_role"))
+        & (F.col("start") - F.col("s_end") <= reach) & (F.col("s_start") - F.col("end") <= reach), "left_semi").drop("cell").distinct()
     return strong.unionByName(linked).select("doc", "digest", "kind", "start", "end")
 
 

@@ -118,6 +118,17 @@ def test_parts_of_credentials(spark):
                    4: [], 5: [], 6: [("hex", "f" * 24)]}
 
 
+def linked(spark, texts):
+    rows = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    return {r.doc_id: [secret_scan.KINDS[s.kind].name for s in r.secrets] for r in rows}
+
+
+def test_long_parts_before_a_key(spark):
+    key, token = "AKIA" + "Z9" * 8, "aB3" * 200  # made up for the test
+    texts = [f"{token} {key}", " " * 150 + token[:60] + " " * 195 + key, " " * 150 + token[:60] + " " * 201 + key, f"{key} {token}"]
+    assert linked(spark, texts) == {0: ["random", "access"], 1: ["random", "access"], 2: ["access"], 3: ["access", "random"]}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     stems = {"aa": ["the", "thing", "with", "and", "ing"], "bb": ["que", "los", "ción", "ñada", "para"]}
