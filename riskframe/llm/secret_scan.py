@@ -2,8 +2,9 @@
 
 Strong parts are reported wherever they stand.  Weak parts (random-looking
 tokens, user names, service addresses) are too common to report alone: an
-interval join reports them only when a strong part of another role lies within
-``reach`` characters of the same text.
+interval join reports them only when a part of another role lies within ``reach``
+characters of the same text, and that part is strong or one of the two is a
+secret.  A random-looking piece of an address is no secret beside other weak parts.
 
 Null texts count as empty.  Positions count code points and ends are exclusive.
 Rows repeating an id and text each get the same result.
@@ -79,20 +80,23 @@ def _lookup(values: list) -> Column:
 
 
 def link_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
-    """The strong parts, and the weak ones with a strong part of another role within ``reach``.
+    """The strong parts, and the weak ones with a part that completes them within ``reach``.
 
     Texts are cut into intervals of ``reach`` characters, and the join is on
-    equal intervals.  A weak part is looked up by both its ends; a strong part is
-    copied to the intervals of its ends and those next to them.
+    equal intervals.  A weak part is looked up by both its ends; the parts that may
+    complete it are copied to the intervals of their ends and those next to them.
     """
     parts = parts.withColumn("role", _lookup([k.role for k in KINDS])).withColumn("strong", _lookup([k.strong for k in KINDS]))
+    # Addresses do not overlap, so the last one begun tells whether a part lies in one.
+    address = F.max(F.when(F.col("role") == "endpoint", F.col("end"))).over(Window.partitionBy("doc", "digest").orderBy("start"))
+    parts = parts.withColumn("own", (F.col("role") != "secret") | (F.col("start") >= F.coalesce(address, F.lit(0))))
     strong, weak = parts.where("strong"), parts.where("not strong")
 
     def cell(end: str) -> Column:
         return F.floor(F.col(end) / reach)
 
-    near = strong.select(
-        F.col("doc").alias("s_doc"), F.col("digest").alias("s_digest"), F.col("role").alias("s_role"),
+    near = parts.where("strong or own").select(
+        F.col("doc").alias("s_doc"), F.col("digest").alias("s_digest"), F.col("role").alias("s_role"), F.col("strong").alias("s_strong"),
         F.col("start").alias("s_start"), F.col("end").alias("s_end"),
         F.explode(F.array_distinct(F.array(cell("start") - 1, cell("start"), cell("end"), cell("end") + 1))).alias("s_cell"))
     covered = weak.join(
@@ -103,7 +107,8 @@ def link_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
     linked = covered.withColumn("cell", F.explode(F.array_distinct(F.array(cell("start"), cell("end"))))).join(
         near, F.col("doc").eqNullSafe(F.col("s_doc")) & (F.col("digest") == F.col("s_digest"))
         & (F.col("cell") == F.col("s_cell")) & (F.col("role") != F.col("s_role"))
-        & (F.col("start") - F.col("s_end") <= reach) & (F.col("s_start") - F.col("end") <= reach), "left_semi").drop("cell").distinct()
+        & (F.col("s_strong") | F.col("own") & ((F.col("role") == "secret") | (F.col("s_role") == "secret")))
+        & ((F.col("start") - F.col("s_end")).between(0, reach) | (F.col("s_start") - F.col("end")).between(0, reach)), "left_semi").drop("cell").distinct()
     return strong.unionByName(linked).select("doc", "digest", "kind", "start", "end")
 
 

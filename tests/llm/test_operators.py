@@ -129,6 +129,13 @@ def test_long_parts_before_a_key(spark):
     assert linked(spark, texts) == {0: ["random", "access"], 1: ["random", "access"], 2: ["access"], 3: ["access", "random"]}
 
 
+def test_weak_parts_that_complete_each_other(spark):
+    token, url = "aB3" * 12, "https://db.example.org/x"  # made up for the test
+    texts = [f"login: bob, then {token} at {url}", f"login: bob at {url}", f"{token} for login: bob", f"{url}?{token} and {url}",
+             f"login: bob{' ' * 201}{token}", f"login: {token}"]
+    assert linked(spark, texts) == {0: ["user", "random", "endpoint"], 1: [], 2: ["random", "user"], 3: [], 4: [], 5: []}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     stems = {"aa": ["the", "thing", "with", "and", "ing"], "bb": ["que", "los", "ción", "ñada", "para"]}
