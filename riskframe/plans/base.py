@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators.features import extract_features
 from riskframe.operators.range_join import RangePlan, plan_range_join, range_join
 from riskframe.sources.store import TableStore, input_signature
-from riskframe.sources.tables import read_ip_ranges, read_purchases, table_path
+from riskframe.sources.tables import csv_path, exists, read_ip_ranges, read_purchases, table_path
 
 ENRICHED_TABLE = "enriched"
 FEATURES_TABLE = "features"
@@ -15,7 +15,8 @@ FEATURES_TABLE = "features"
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
     """The stored tables derived from the current contents of ``data_dir``."""
-    sig = input_signature(spark, [table_path(data_dir, "purchases"), table_path(data_dir, "ip_ranges")])
+    inputs = [path(data_dir, name) for name in ("purchases", "ip_ranges") for path in (table_path, csv_path)]
+    sig = input_signature(spark, [path for path in inputs if exists(spark, path)])
     return TableStore(spark, data_dir, namespace=sig)
 
 

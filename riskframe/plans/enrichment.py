@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.plans.base import ENRICHED_TABLE, enriched_rows, store_for
-from riskframe.schemas import ENRICHED_COLUMNS
-from riskframe.sources.tables import StoredTableMissingError, read_ip_ranges, read_purchases
+from riskframe.schemas import ENRICHED_COLUMNS, IP_RANGES, PURCHASES
+from riskframe.sources.csv_tables import read_csv
+from riskframe.sources.tables import StoredTableMissingError, csv_path, read_ip_ranges, read_purchases
 
 PURCHASES_SQL = "SELECT * FROM purchases"
 
@@ -39,6 +40,16 @@ def scan_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ip_ranges(spark, data_dir)
 
 
+def import_csv_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the folder's ``purchases.csv``, typed as declared; a misfit is an error."""
+    return read_csv(spark, csv_path(data_dir, "purchases"), PURCHASES)
+
+
+def import_csv_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the folder's ``ip_ranges.csv``, typed as declared; a misfit is an error."""
+    return read_csv(spark, csv_path(data_dir, "ip_ranges"), IP_RANGES)
+
+
 def match_counts(purchases: DataFrame, enriched: DataFrame) -> DataFrame:
     """How many purchase rows of an enriched table matched no, one or several ranges.
 

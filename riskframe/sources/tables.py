@@ -1,4 +1,4 @@
-"""Parquet tables with declared schemas.
+"""Input tables with declared schemas: ``<name>.parquet``, or ``<name>.csv`` where there is no Parquet table.
 
 Every reader declares the schema it expects.  The file's own schema (from one
 footer, no data scan) is compared with it first, so a missing or mistyped
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskframe import schemas
+from riskframe.sources.csv_tables import read_csv
 
 
 class SchemaMismatchError(ValueError):
@@ -46,42 +47,36 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(data_dir, "purchases"), schemas.PURCHASES)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def read_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(data_dir, "ip_ranges"), schemas.IP_RANGES)
+def csv_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` as a CSV file or a folder of CSV files."""
+    return f"{data_dir.rstrip('/')}/{name}.csv"
 
 
-def read_partner_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(data_dir, "partner_feed"), schemas.PARTNER_FEED)
+def read_input(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of a folder, from Parquet if it is there, else from CSV."""
+    parquet, csv = table_path(data_dir, name), csv_path(data_dir, name)
+    if not exists(spark, parquet) and exists(spark, csv):
+        return read_csv(spark, csv, schema)
+    return read_declared(spark, parquet, schema)
 
 
-def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(data_dir, "score_log"), schemas.SCORE_LOG)
+def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "purchases", schemas.PURCHASES)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as parquet at ``path``, replacing whatever was stored there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def read_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "ip_ranges", schemas.IP_RANGES)
 
 
-def stored_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def read_partner_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "partner_feed", schemas.PARTNER_FEED)
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table an earlier job stored, failing clearly if it was never written."""
-    if not stored_exists(spark, path):
-        raise StoredTableMissingError(
-            f"no stored table at {path}; run the job that writes it first")
-    if schema is None:
-        return spark.read.parquet(path)
-    return read_declared(spark, path, schema)
+def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "score_log", schemas.SCORE_LOG)
