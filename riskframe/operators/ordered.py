@@ -3,8 +3,8 @@
 A window ordered over a whole group runs in one task per group.  Here rows
 are range-partitioned on (group, order) with sampled boundaries, running
 sums are taken inside each partition, and each partition adds the totals of
-the same group in the partitions before it (a small table with one row per
-partition and group, broadcast).  The staged table is checkpointed to the
+the same group in the partitions before it (broadcast: at most a row for each
+pair of partitions that share a group).  The staged table is checkpointed to the
 shared checkpoint folder so both uses see the same partitioning.
 """
 
@@ -18,7 +18,8 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_col
                    descending: bool = False, partitions: int | None = None) -> DataFrame:
     """Adds ``<c>_before``: the sum of ``c`` over rows of the same group strictly before.
 
-    ``order_col`` must be unique within a group (aggregate first); rows are
+    Groups must not be null, and ``order_col`` must be unique within a group
+    (aggregate first); rows are
     ordered ascending, or descending when ``descending`` is set.
     """
     spark = df.sparkSession
@@ -32,14 +33,17 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_col
                .rowsBetween(Window.unboundedPreceding, -1))
     local = staged.withColumns({f"_{c}_local": F.coalesce(F.sum(c).over(local_w), F.lit(0))
                                 for c in sum_cols})
+    # Only a partition's first group can have begun in an earlier one, so few groups have offsets.
+    begun = staged.groupBy("_part").agg(F.min(F.struct(*group_cols)).alias("_g")).select("_g.*").distinct()
     part_w = (Window.partitionBy(*group_cols).orderBy("_part")
               .rowsBetween(Window.unboundedPreceding, -1))
-    totals = staged.groupBy("_part", *group_cols).agg(*[F.sum(c).alias(f"_{c}_part") for c in sum_cols])
+    totals = (staged.join(F.broadcast(begun), group_cols, "left_semi")
+              .groupBy("_part", *group_cols).agg(*[F.sum(c).alias(f"_{c}_part") for c in sum_cols]))
     offsets = totals.select("_part", *group_cols, *[
         F.coalesce(F.sum(f"_{c}_part").over(part_w), F.lit(0)).alias(f"_{c}_offset") for c in sum_cols])
-    out = local.join(F.broadcast(offsets), ["_part", *group_cols])
+    out = local.join(F.broadcast(offsets), ["_part", *group_cols], "left")
     return out.select(*df.columns, *[
-        (F.col(f"_{c}_offset") + F.col(f"_{c}_local")).alias(f"{c}_before") for c in sum_cols])
+        (F.coalesce(F.col(f"_{c}_offset"), F.lit(0)) + F.col(f"_{c}_local")).alias(f"{c}_before") for c in sum_cols])
 
 
 def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
