@@ -65,6 +65,16 @@ UNION_COHORTS_SQL = "WITH " + SCORED_CTE + """
 SELECT user_id, split, class, is_flash, score, decided_by AS cohort FROM hyb
 """
 
+POLICY_IMPACT_SQL = "WITH " + SCORED_CTE + """,
+val AS (SELECT p.user_id, coalesce(max(p.purchase_value), 0) AS value
+        FROM purchases p JOIN first_t f ON p.user_id = f.user_id AND p.purchase_time = f.t GROUP BY p.user_id),
+u AS (SELECT CASE WHEN score <= 0.1 THEN 'allow' WHEN score <= 0.5 THEN 'verify' ELSE 'hold' END AS tier, class, value
+      FROM hyb JOIN val USING (user_id))
+SELECT tier, count(value) AS users, count(value) FILTER (WHERE class = 1) AS fraud_users,
+       CAST(coalesce(sum(value), 0) AS BIGINT) AS value, CAST(coalesce(sum(value) FILTER (WHERE class = 1), 0) AS BIGINT) AS fraud_value
+FROM (VALUES ('allow'), ('verify'), ('hold')) t(tier) LEFT JOIN u USING (tier) GROUP BY tier
+"""
+
 RISK_TIERS_SQL = "WITH " + SCORED_CTE + """
 SELECT user_id, score, CASE WHEN score <= 0.1 THEN 'allow' WHEN score <= 0.5 THEN 'verify'
                             ELSE 'hold' END AS tier
@@ -188,6 +198,23 @@ def risk_tiers(spark: SparkSession, data_dir: str, low: float = 0.1, high: float
         "user_id", "score", "tier")
 
 
+def policy_impact(spark: SparkSession, data_dir: str, low: float = 0.1, high: float = 0.5) -> DataFrame:
+    """What each risk tier costs and saves: its users, fraud users and the value of their first purchases.
+
+    Of purchases at a user's earliest time the greatest value counts; a missing one is 0.
+    """
+    early = F.min(F.struct("purchase_time", F.col("purchase_value").isNull().alias("missing"), (-F.col("purchase_value")).alias("cost")))
+    first = read_purchases(spark, data_dir).groupBy("user_id").agg(early.alias("first")).select(
+        "user_id", F.coalesce(-F.col("first.cost"), F.lit(0)).alias("value"))
+    users = sc.risk_tiers(sc.hybrid_scores(scored(spark, data_dir)), low, high).join(first, "user_id")
+    fraud = F.col("class") == 1
+    totals = users.groupBy("tier").agg(F.count("*").alias("users"), F.count_if(fraud).alias("fraud_users"), F.sum("value").alias("value"),
+                                       F.sum(F.when(fraud, F.col("value"))).alias("fraud_value"))
+    tiers = spark.createDataFrame([("allow",), ("verify",), ("hold",)], "tier string")
+    return tiers.join(F.broadcast(totals), "tier", "left").select(
+        "tier", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("users", "fraud_users", "value", "fraud_value")])
+
+
 def confusion_counts(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """tn, fp, fn, tp of each variant and split."""
     return ev.confusion_counts(variants(spark, data_dir), threshold)

@@ -11,6 +11,7 @@ model) on validation and test rows.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from riskframe.operators import evaluate as ev
 from riskframe.operators import model as md
 from riskframe.operators.encoding import rank_distinct
+from riskframe.operators.features import with_time_features
 from riskframe.operators.importance import compare_importance
-from riskframe.operators.scores import user_labels
+from riskframe.operators.scores import risk_tiers, user_labels
 from riskframe.operators.split import assign_split, split_of
 from riskframe.plans.base import feature_rows, store_for
+from riskframe.sources.store import TableStore
 from riskframe.sources.tables import read_purchases
 
 MODEL_MARKERS = ("metadata/_SUCCESS", "data/_SUCCESS", "treesMetadata/_SUCCESS")
@@ -92,6 +95,73 @@ def trained_model(spark: SparkSession, data_dir: str, variant: str, trees: int =
     return GBTClassificationModel.load(path)
 
 
+def publish_models(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> None:
+    """Make the folder's current models the ones that later purchases are scored with.
+
+    They are trained first if need be.  The published version holds the fitted
+    preparation, both models and the country sizes; it stays as it is when
+    purchases arrive, until this is called again.
+    """
+    trained_models(spark, data_dir, trees)
+    store = store_for(spark, data_dir)
+    sizes = feature_rows(spark, data_dir).where("country is not null").groupBy("country").agg(F.count("*").alias("country_count"))
+    row = (preparation_state(spark, data_dir).to_json(), store.write("country_sizes", sizes),
+           *[store.latest(f"model_{variant}_{trees}", MODEL_MARKERS) for variant in ("full", "nonflash")])
+    published_store(spark, data_dir).write(f"hybrid_{trees}", spark.createDataFrame([row], VERSION).coalesce(1))
+
+
+VERSION = "preparation string, country_sizes string, full string, nonflash string"
+
+
+def published_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """Where published versions lie, whatever files the folder has gained since."""
+    return TableStore(spark, data_dir, namespace="published")
+
+
+def published_version(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> DataFrame:
+    """The newest published version, published now if there is none."""
+    if published_store(spark, data_dir).latest(f"hybrid_{trees}") is None:
+        publish_models(spark, data_dir, trees)
+    return published_store(spark, data_dir).read(f"hybrid_{trees}")
+
+
+@dataclass
+class HybridModel:
+    """A published version, ready to score purchases."""
+
+    preparation: md.PreparationState
+    country_sizes: DataFrame
+    full: GBTClassificationModel
+    nonflash: GBTClassificationModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, version: DataFrame) -> HybridModel:
+        row = version.first()
+        return cls(md.PreparationState.from_json(row["preparation"]), spark.read.parquet(row["country_sizes"]),
+                   GBTClassificationModel.load(row["full"]), GBTClassificationModel.load(row["nonflash"]))
+
+    def score(self, placed: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep``, is_flash, class, both models' scores, the hybrid ``score`` and ``tier`` of each row.
+
+        ``placed`` has purchases with their country, device_id_unique_users and
+        total_purchase.  Countries that training never met count as small.
+        """
+        rows = with_time_features(placed.join(F.broadcast(self.country_sizes), "country", "left")).withColumns({
+            "country_count": F.when(F.col("country").isNotNull(), F.coalesce("country_count", F.lit(0))),
+            "_kept": F.struct(*keep)})
+        matrix = md.feature_matrix(md.prepare(rows, self.preparation, keep=["_kept"]), self.preparation)
+        scored = md.score(self.full, matrix).withColumnRenamed("score", "full_score")
+        scored = md.score(self.nonflash, scored).withColumnRenamed("score", "nonflash_score")
+        hybrid = F.when(F.col("is_flash"), F.lit(1.0)).otherwise(F.col("nonflash_score"))
+        return risk_tiers(scored.withColumn("score", hybrid)).select(
+            "_kept.*", "is_flash", F.col("label").cast("int").alias("class"), "full_score", "nonflash_score", "score", "tier")
+
+
+def published_model(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> HybridModel:
+    """The newest published version; fails clearly if ``publish_models`` never ran."""
+    return HybridModel.load(spark, published_store(spark, data_dir).read(f"hybrid_{trees}"))
+
+
 def trained_models(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> dict[str, GBTClassificationModel]:
     """Both models.  Missing ones are trained at the same time, as neither fills a cluster."""
     matrix(spark, data_dir)  # stored before both read it
