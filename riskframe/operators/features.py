@@ -23,10 +23,10 @@ MODEL_FEATURE_COLUMNS = [
 EDA_FEATURE_COLUMNS = MODEL_FEATURE_COLUMNS + ["purchase_times", "purchase_time"]
 
 
-def device_stats(rows: DataFrame) -> DataFrame:
+def device_stats(rows: DataFrame, sized: bool = False) -> DataFrame:
     """Distinct users and total spend per device (one aggregate for both)."""
     return key_stats(
-        rows, "device_id",
+        rows, "device_id", sized,
         device_id_unique_users=F.count_distinct("user_id"),
         total_purchase=F.coalesce(F.sum("purchase_value"), F.lit(0).cast("long")),
     ).withColumn("avg_purchase",
@@ -39,14 +39,14 @@ def country_counts(rows: DataFrame) -> DataFrame:
     return key_stats(rows, "country", country_count=F.count(F.lit(1)))
 
 
-def address_users(rows: DataFrame) -> DataFrame:
+def address_users(rows: DataFrame, sized: bool = False) -> DataFrame:
     """Distinct users per exact numeric address."""
-    return key_stats(rows, "ip_address", ip_users=F.count_distinct("user_id"))
+    return key_stats(rows, "ip_address", sized, ip_users=F.count_distinct("user_id"))
 
 
-def instant_buyers(rows: DataFrame) -> DataFrame:
+def instant_buyers(rows: DataFrame, sized: bool = False) -> DataFrame:
     """Distinct users per exact purchase instant."""
-    return key_stats(rows, "purchase_time", purchase_times=F.count_distinct("user_id"))
+    return key_stats(rows, "purchase_time", sized, purchase_times=F.count_distinct("user_id"))
 
 
 def with_time_features(df: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ def extract_features(enriched: DataFrame, profile: str = "model",
     """
     if profile not in ("model", "eda"):
         raise ValueError("profile must be 'model' or 'eda'")
-    out = attach(enriched, device_stats(enriched), "device_id")
+    out = attach(enriched, device_stats(enriched, sized=True), "device_id")
     out = attach(out, country_counts(enriched), "country", key_bound=country_bound)
-    out = attach(out, address_users(enriched), "ip_address")
+    out = attach(out, address_users(enriched, sized=True), "ip_address")
     if profile == "eda":
-        out = attach(out, instant_buyers(enriched), "purchase_time")
+        out = attach(out, instant_buyers(enriched, sized=True), "purchase_time")
     return with_time_features(out)

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe.operators.ordered import exact_quantiles
 
 Z95 = 1.96
+ROUNDING = 1e-12  # share of a sum of squares that may be left by rounding
 
 
 def class_counts(df: DataFrame) -> DataFrame:
@@ -134,22 +138,29 @@ def pearson(x: Column, y: Column) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns (self-pairs included).
+    """Pearson correlation of every ordered pair of columns (self-pairs included); null when undefined.
 
-    Each row is unpivoted into one (pair, x, y) entry per unordered pair and
-    aggregated by pair, so the partial aggregate right after the unpivot
-    keeps only one small buffer per pair and task: one pass, a tiny shuffle
-    and a small generated aggregate, whatever the number of columns.
+    Each row becomes one vector: its values (0 where null), their squares, and a
+    1 for each value present.  The sums of products of these, which partitions
+    add up, hold the sums of every pair over the rows where both are present.
+    Values are taken from their column's mean first, so that large ones keep
+    their digits.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-                        for a, b in pairs])
-    long = df.select(F.explode(entries).alias("e")).select("e.col_a", "e.col_b", "e.x", "e.y")
-    upper = long.groupBy("col_a", "col_b").agg(pearson(F.col("x"), F.col("y")).alias("corr"))
-    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
-    return upper.unionByName(lower)
+    values = [F.col(c).cast("double") for c in columns]
+    means = df.agg(*[F.coalesce(F.avg(v), F.lit(0.0)) for v in values]).first()
+    away = [F.coalesce(v - F.lit(mean), F.lit(0.0)) for v, mean in zip(values, means)]
+    parts = [*away, *[a * a for a in away], *[v.isNotNull().cast("double") for v in values]]
+    rows = df.select(array_to_vector(F.array(*parts)).alias("parts"))
+    k = len(columns)
+    sums = (RowMatrix(MLUtils.convertVectorColumnsFromML(rows, "parts"), numCols=3 * k).computeGramianMatrix().toArray()
+            if not df.isEmpty() else np.zeros((3 * k, 3 * k)))
+    n, total, squares = sums[2 * k:, 2 * k:], sums[:k, 2 * k:], sums[k:2 * k, 2 * k:]  # of a column, where the other is present
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread = squares - total ** 2 / n
+        spread[~(spread > ROUNDING * squares)] = np.nan  # one value only
+        corr = (sums[:k, :k] - total * total.T / n) / np.sqrt(spread * spread.T)
+    found = [(a, b, None if np.isnan(corr[i, j]) else float(corr[i, j])) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    return df.sparkSession.createDataFrame(found, "col_a string, col_b string, corr double")
 
 
 def skewness_profile(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -237,9 +248,11 @@ def class_density(df: DataFrame, curves: list[tuple[str, str, Column]], points:
 
 
 def joint_distribution(df: DataFrame, x: str, y: str, levels: dict[int, str]) -> DataFrame:
-    """Joint and marginal row counts of two columns via ``cube``, labelled by level."""
-    cubed = df.cube(x, y).agg(F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_g"))
-    label = F.lit(None).cast(T.StringType())
-    for gid, name in levels.items():
-        label = F.when(F.col("_g") == gid, F.lit(name)).otherwise(label)
-    return cubed.select(label.alias("level"), x, y, "rows")
+    """Joint and marginal row counts of two columns via ``cube``, labelled by level.
+
+    The level of all rows has one row, also when there are none to count.
+    """
+    cubed = df.cube(x, y).agg(F.count("*").alias("rows"), F.grouping_id().alias("_g")).where("_g <> 3")
+    total = df.agg(F.count("*").alias("rows")).withColumn("_g", F.lit(3))
+    label = F.element_at(F.create_map(*[F.lit(part) for level in levels.items() for part in level]), F.col("_g").cast("int"))
+    return cubed.unionByName(total, allowMissingColumns=True).select(label.alias("level"), x, y, "rows")

@@ -31,6 +31,6 @@ def score_partner_purchases(spark: SparkSession, data_dir: str, trees: int = md.
     model = published_model(spark, data_dir, trees)
     lines = ingest_partner_feed(spark, data_dir)
     placed = attach(in_first_country(lines, read_ip_ranges(spark, data_dir), range_plan(spark, data_dir)),
-                    device_stats(lines), "device_id").withColumn("placed_in", F.col("country"))
+                    device_stats(lines, sized=True), "device_id").withColumn("placed_in", F.col("country"))
     scored = model.score(placed, ["file_name", "line_no", "user_id", "placed_in"])
     return scored.select("file_name", "line_no", "user_id", F.col("placed_in").alias("country"), "is_flash", "score", "tier")

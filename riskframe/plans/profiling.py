@@ -9,7 +9,8 @@ from riskframe.functions.time import is_flash, signup_purchase_gap
 from riskframe.operators import importance as imp
 from riskframe.operators import prepare as prep
 from riskframe.operators import profile as prof
-from riskframe.plans.base import feature_rows
+from riskframe.operators.group_stats import attach, key_stats
+from riskframe.plans.base import feature_rows, range_plan
 from riskframe.plans.features import FEATURE_ROWS_SQL
 from riskframe.sources.tables import read_purchases
 
@@ -370,10 +371,13 @@ def country_class_percent(spark: SparkSession, data_dir: str, min_rows: int = 20
 
 
 def attach_composite_stat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prepared row with the size of its (country, label) group."""
+    """Every prepared row with the size of its (country, label) group.
+
+    There are at most two groups for each country of the range table, so rows stay where they are.
+    """
     rows = binned_eda_rows(spark, data_dir)
-    sizes = rows.groupBy("country", "class").agg(F.count(F.lit(1)).alias("country_class"))
-    return rows.join(sizes, ["country", "class"], "left").select(
+    sizes = key_stats(rows, ["country", "class"], country_class=F.count("*"))
+    return attach(rows, sizes, ["country", "class"], key_bound=2 * range_plan(spark, data_dir).ranges).select(
         "user_id", "country", "class", "country_count", "country_class")
 
 

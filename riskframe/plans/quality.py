@@ -127,12 +127,13 @@ def partner_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_name", "lines", *[F.col(c).alias(f"{c}_lines") for c in ("repeated", "skipped", "good", "bad")])
 
 
-def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signup and purchase time text of each content line as zone-less timestamps."""
-    lines = pf.split_lines(read_partner_feed(spark, data_dir))
-    return lines.select("file_name", "line_no",
-                        pf.parse_timestamp(pf.field(1)).alias("signup_time"),
-                        pf.parse_timestamp(pf.field(2)).alias("purchase_time")).withColumn(
+UNPARSED_TABLE = "unparsed_times"
+
+
+def parsed_times(feed: DataFrame) -> DataFrame:
+    """Signup and purchase time of each content line, and whether both are valid."""
+    times = [pf.parse_timestamp(pf.field(i)).alias(name) for i, name in ((1, "signup_time"), (2, "purchase_time"))]
+    return pf.split_lines(feed).select("file_name", "line_no", *times).withColumn(
         "parsed", F.col("signup_time").isNotNull() & F.col("purchase_time").isNotNull())
 
 
@@ -140,3 +141,9 @@ def unparsed_per_file(parsed: DataFrame) -> DataFrame:
     """Lines per file whose times did not parse."""
     return parsed.groupBy("file_name").agg(F.count_if(~F.col("parsed")).alias("unparsed"))
 
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``parsed_times`` of the partner feed; stores the number of unparsed lines of each file."""
+    parsed = parsed_times(read_partner_feed(spark, data_dir))
+    feed_store(spark, data_dir).write(UNPARSED_TABLE, unparsed_per_file(parsed))
+    return parsed

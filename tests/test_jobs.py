@@ -141,10 +141,17 @@ def test_partner_feed_matches_brute_force(spark, request, folder):
     assert counts == len(got)
 
 
-def test_parse_timestamps_flags(spark, sf001):
-    parsed = quality.parse_timestamps(spark, sf001)
-    assert parsed.filter(F.col("parsed") != (F.col("signup_time").isNotNull()
-                                             & F.col("purchase_time").isNotNull())).count() == 0
+def test_unparsed_times_are_counted_per_file(spark, tmp_tables):
+    # Delivered lines made up for the test.
+    lines = [("a", 1, HEADER), ("a", 2, "1,2015-01-01 10:00:00,2015-01-01T10:00:01,9,D,Ads,IE,M,30,1.5,0"),
+             ("a", 3, "2,2015-02-30 10:00:00,2015-03-01 10:00:00,9,D,Ads,IE,M,30,1.5,0"), ("a", 4, ""), ("a", 5, "3"),
+             ("a", 5, "3"), ("b", 2, "4,03/14/2015 10:00,2015-03-01 24:00:00"), ("c", 2, ' 5 ,"2015-12-31 23:59:59", 2016-02-29 00:00:00\r')]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{tmp_tables}/partner_feed.parquet")
+    first, last = dt.datetime(2015, 1, 1, 10), dt.datetime(2015, 12, 31, 23, 59, 59)
+    assert {tuple(r) for r in quality.parse_timestamps(spark, tmp_tables).collect()} == {
+        ("a", 2, first, first + dt.timedelta(seconds=1), True), ("a", 3, None, dt.datetime(2015, 3, 1, 10), False),
+        ("a", 5, None, None, False), ("b", 2, None, None, False), ("c", 2, last, dt.datetime(2016, 2, 29), True)}
+    assert dict(quality.feed_store(spark, tmp_tables).read(quality.UNPARSED_TABLE).collect()) == {"a": 2, "b": 1, "c": 0}
 
 
 def test_scan_enriched_reads_the_stored_table(spark, sf0001):
