@@ -7,9 +7,10 @@ of the page whose smoothed ratio reaches the threshold are content.  Whole
 regions are kept, short lines included.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out by element and by class name.  An article whose own
-or wrapper's class name speaks against it is kept when the page has no other and
-no longer text.  Null or broken
+reader comments are left out by element and by class name.  An article element is
+a hint, no more: its text is taken unless other text on the page is far longer, as
+on pages that only mark their teasers as articles.  An article whose own or
+wrapper's class name speaks against it must be the longest text.  Null or broken
 pages never fail; without content the text is empty.
 """
 
@@ -61,6 +62,7 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE
 
 SMOOTHING = 2  # lines on either side
 SHARE = 0.1  # of the page's highest smoothed ratio
+HINT = 4  # text in article elements counts so many times when it competes with other text
 
 
 @lru_cache(4096)
@@ -110,7 +112,7 @@ class _Lines(HTMLParser):
             self.tags = 0
 
     def handle_starttag(self, tag, attrs) -> None:
-        self.tags += 1
+        self.tags += not self.open[-1][1]
         if tag not in INLINE:
             self.end_line()
         elif tag in ("br", "td", "th"):
@@ -168,7 +170,7 @@ class _Lines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag) -> None:
-        self.tags += 1
+        self.tags += not self.open[-1][1]
         if tag not in INLINE:
             self.end_line()
         place = self.last((tag,))
@@ -195,19 +197,21 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(region in parser.articles for _, _, region in lines):
-        lines = [line for line in lines if line[2] in parser.articles]
-    elif parser.doubtful:
-        # Teasers in a sidebar are shorter than the page's text, an article in an oddly named wrapper is longer.
-        groups = defaultdict(list)
-        for line in lines:
-            groups[parser.doubtful.get(line[2])].append(line)
-        lines = max(groups.values(), key=lambda group: sum(len(text) for text, _, _ in group), default=[])
     if not lines:
         return ""
     ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
-    content = {region for (_, _, region), ratio in zip(lines, ratios) if ratio >= SHARE * ratios.max()}
-    return "\n\n".join(text for text, _, region in lines if region in content)
+    # Smoothing also lifts lines beside the article, so most of a region's text must reach the threshold.
+    above: defaultdict[int, int] = defaultdict(int)
+    for (text, _, region), ratio in zip(lines, ratios):
+        above[region] += len(text) if ratio >= SHARE * ratios.max() else -len(text)
+    content = {region for region, excess in above.items() if excess >= 0}
+    # Articles, each oddly named wrapper's articles, and all other text compete by their length.
+    groups: defaultdict[str | int, list[tuple[str, int, int]]] = defaultdict(list)
+    for line in lines:
+        if line[2] in content:
+            groups["articles" if line[2] in parser.articles else parser.doubtful.get(line[2], "others")].append(line)
+    sizes = {name: sum(len(text) for text, _, _ in group) * (HINT if name == "articles" else 1) for name, group in groups.items()}
+    return "\n\n".join(text for text, _, _ in groups[max(sizes, key=sizes.get)])
 
 
 @arrow_udf(StringType())
