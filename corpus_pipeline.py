@@ -27,8 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """With each line that several documents share kept in one of them only."""
+    """With each line that several documents share kept in one of them only; documents left without text go."""
     kept = line_runs.drop_repeated_lines(docs)
+    emptied = (F.col("n_dropped") > 0) & ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = kept.where(~emptied)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

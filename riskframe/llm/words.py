@@ -9,6 +9,7 @@ a-z.  Every function covers whole texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 # A fixed random 64-bit value per byte; upper and lower case share one.
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] = LOWER[97:123]
+LONG = 256  # bytes; different spans of about a thousand can be made to share a polynomial sum
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -85,7 +89,10 @@ def word_spans(raw: np.ndarray, starts: np.ndarray,
 
 
 def span_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span: differences of a running polynomial sum, moved to position 0."""
+    """64-bit hash of each byte span: differences of a running polynomial sum, moved to position 0.
+
+    Long spans have a cryptographic hash of their own.
+    """
     n = len(raw)
     sums = np.zeros(n + 1, dtype=np.uint64)
     scale, total = np.uint64(1), np.uint64(0)
@@ -102,7 +109,10 @@ def span_hashes(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarr
             down_scale[k + 1] = down_scale[k] * _WINDOW_DOWN
         value = sums[end] - sums[begin]
         value *= _DOWN[begin % _WINDOW] * down_scale[begin // _WINDOW]
-        return mix(value)
+        value = mix(value)
+    for i in np.flatnonzero(end - begin >= LONG).tolist():
+        value[i] = int.from_bytes(blake2b(LOWER[raw[begin[i]:end[i]]], digest_size=8).digest(), "little")
+    return value
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -78,6 +78,17 @@ def plain_components(texts):
     return {(i, len(sets[i]), label[i]) for i in sets}
 
 
+def test_lines_made_to_share_a_polynomial_hash_stay(spark):
+    # Each half is the other with a and b exchanged: such lines have equal polynomial sums modulo 2**64.
+    one, two = "a", "b"
+    for _ in range(12):
+        one, two = one + two, two + one
+    docs = spark.createDataFrame([(1, one), (2, one), (3, two)], DOCS)
+    assert {(r.doc_id, r.text, r.n_dropped) for r in line_runs.drop_repeated_lines(docs).collect()} == {(1, one, 0), (2, one, 0), (3, two, 0)}
+    again = docs.unionAll(spark.createDataFrame([(4, one.upper())], DOCS))
+    assert {r.doc_id: r.n_dropped for r in line_runs.drop_repeated_lines(again).collect()} == {1: 1, 2: 1, 3: 0, 4: 0}
+
+
 @pytest.mark.parametrize("block", [2000, 3])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
@@ -223,6 +234,23 @@ def test_class_names_do_not_hide_the_article(start):
     assert page_text.main_text(f"<body>{start}<p>The article.</p></article></main></div></div></div>{teaser}") == "The article."
 
 
+STORY = "The river rose in the night, and by morning the lower fields were gone. People spoke of little else. " * 3
+CARD = "<article class='card'><h3>Other story</h3><a href='/x'>Read on</a></article>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='text'><p>{STORY}</p></div>{CARD}",
+    f"{CARD * 6}<div><div><p>{STORY}</p></div></div>",
+    f"<main><p>{STORY}</p></main><div><p>Made with care in a small town by the sea.</p></div>",
+    f"<article><p>{STORY}</p></article><div><p>We deliver to every country, every day of the week.</p></div>",
+    f"<table><tr><td><a href='/'>Home</a><td><p>{STORY}</p></table>",
+    f"<section id='post'><p>{STORY}</p></section><section><ul>{'<li><a href=x>Link</a>' * 30}</ul></section>",
+])
+def test_story_is_found_on_pages_of_many_kinds(page):
+    text = page_text.main_text(f"<html><head><title>T</title></head><body><nav>Menu</nav>{page}<footer>End</footer></body></html>")
+    assert STORY.strip() in text and len(text) < len(STORY) + 20
+
+
 def test_word_model_counts_and_sums(spark):
     texts = [(i, None if i == 3 else " ".join(words(30, i % 50, 60))) for i in range(200)]
     rows = interpolation.score_texts(spark.createDataFrame(texts, DOCS), F.col("doc_id") % 7 == 2).collect()
