@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from riskframe.operators import evaluate as ev
 from riskframe.operators import model as md
 from riskframe.operators.encoding import rank_distinct
+from riskframe.operators.explain import explain
 from riskframe.operators.features import with_time_features
 from riskframe.operators.importance import compare_importance
+from riskframe.operators.prepare import MODEL_INPUTS
 from riskframe.operators.scores import risk_tiers, user_labels
 from riskframe.operators.split import assign_split, split_of
 from riskframe.plans.base import feature_rows, store_for
@@ -80,8 +82,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix(spark, data_dir).select("user_id", "split", "is_flash", "features", "label")
 
 
-def trained_model(spark: SparkSession, data_dir: str, variant: str, trees: int = md.TREES) -> GBTClassificationModel:
-    """The stored model of ``variant`` ('full' or 'nonflash'), trained on first use."""
+def model_path(spark: SparkSession, data_dir: str, variant: str, trees: int = md.TREES) -> str:
+    """Where the model of ``variant`` ('full' or 'nonflash') is stored; it is trained on first use."""
     store = store_for(spark, data_dir)
     name = f"model_{variant}_{trees}"
     path = store.latest(name, MODEL_MARKERS)
@@ -92,7 +94,12 @@ def trained_model(spark: SparkSession, data_dir: str, variant: str, trees: int =
         model = md.train_boosted_trees(rows, trees=trees)
         path = store.new_run(name)
         model.save(path)
-    return GBTClassificationModel.load(path)
+    return path
+
+
+def trained_model(spark: SparkSession, data_dir: str, variant: str, trees: int = md.TREES) -> GBTClassificationModel:
+    """The stored model of ``variant``."""
+    return GBTClassificationModel.load(model_path(spark, data_dir, variant, trees))
 
 
 def publish_models(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> None:
@@ -230,3 +237,45 @@ def model_roc_curves(spark: SparkSession, data_dir: str, trees: int = md.TREES)
 def model_top_features(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most important inputs of both trained models, side by side by rank."""
     return compare_importance(feature_importance(spark, data_dir), k)
+
+
+def explain_scores(spark: SparkSession, data_dir: str, trees: int = md.TREES) -> DataFrame:
+    """How far each input raised or lowered the non-flash model's score of every held-out row it judges."""
+    path = model_path(spark, data_dir, "nonflash", trees)
+    model = GBTClassificationModel.load(path)
+    held = matrix(spark, data_dir).where("split in ('val', 'test') and not is_flash").select("user_id", "features")
+    explained = explain(model, path, md.score(model, held), preparation_state(spark, data_dir))
+    return explained.select("user_id", "score", "base", *[f"{name}_effect" for name in MODEL_INPUTS])
+
+
+TUNED_MODEL = "tuned_model"
+
+
+def tune_model(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (3, 5), steps: tuple[float, ...] = (0.05, 0.1),
+               trees: int = md.TREES) -> DataFrame:
+    """Choose the non-flash model's depth and learning rate on validation users; test users judge the winner only.
+
+    The winner is stored as ``tuned_model``.  Candidates are trained two at a time.
+    """
+    rows = matrix(spark, data_dir).where("not is_flash")
+    train = rows.where("split = 'train'")
+
+    def candidate(depth: int, step: float) -> tuple[int, float, float | None, GBTClassificationModel]:
+        if (depth, step) == (md.DEPTH, md.STEP):
+            model = trained_model(spark, data_dir, "nonflash", trees)
+        else:
+            model = md.train_boosted_trees(train, trees, depth, step)
+        return depth, step, area(model, "val"), model
+
+    def area(model: GBTClassificationModel, split: str) -> float | None:
+        found = ev.roc_auc(md.score(model, rows.where(F.col("split") == split)).withColumn("class", F.col("label").cast("int")), ["split"])
+        return next((r["auc"] for r in found.collect()), None)
+
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(candidate), depth, step) for depth in depths for step in steps]
+        found = [run.result() for run in runs]
+    best = min(found, key=lambda c: (1 if c[2] is None else -c[2], c[0], c[1]))
+    best[3].save(store_for(spark, data_dir).new_run(TUNED_MODEL))
+    return spark.createDataFrame([(depth, step, auc, model is best[3], area(model, "test") if model is best[3] else None)
+                                  for depth, step, auc, model in found],
+                                 "max_depth int, step_size double, val_auc double, chosen boolean, test_auc double")
