@@ -90,7 +90,12 @@ def link_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
     # Addresses do not overlap, so the last one begun tells whether a part lies in one.
     address = F.max(F.when(F.col("role") == "endpoint", F.col("end"))).over(Window.partitionBy("doc", "digest").orderBy("start"))
     parts = parts.withColumn("own", (F.col("role") != "secret") | (F.col("start") >= F.coalesce(address, F.lit(0))))
-    strong, weak = parts.where("strong"), parts.where("not strong")
+    # A weak part that overlaps a strong one says nothing more.
+    text = Window.partitionBy("doc", "digest").orderBy("start")
+    begun = F.max(F.when(F.col("strong"), F.col("end"))).over(text)
+    following = F.min(F.when(F.col("strong"), F.col("start"))).over(text.rangeBetween(0, Window.unboundedFollowing))
+    parts = parts.withColumn("covered", F.coalesce(begun > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False)))
+    strong, weak = parts.where("strong"), parts.where("not strong and not covered")
 
     def cell(end: str) -> Column:
         return F.floor(F.col(end) / reach)
@@ -99,12 +104,7 @@ def link_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
         F.col("doc").alias("s_doc"), F.col("digest").alias("s_digest"), F.col("role").alias("s_role"), F.col("strong").alias("s_strong"),
         F.col("start").alias("s_start"), F.col("end").alias("s_end"),
         F.explode(F.array_distinct(F.array(cell("start") - 1, cell("start"), cell("end"), cell("end") + 1))).alias("s_cell"))
-    covered = weak.join(
-        strong.select(F.col("doc").alias("s_doc"), F.col("digest").alias("s_digest"), F.col("start").alias("s_start"),
-                      F.col("end").alias("s_end")),
-        F.col("doc").eqNullSafe(F.col("s_doc")) & (F.col("digest") == F.col("s_digest"))
-        & (F.col("start") < F.col("s_end")) & (F.col("s_start") < F.col("end")), "left_anti")
-    linked = covered.withColumn("cell", F.explode(F.array_distinct(F.array(cell("start"), cell("end"))))).join(
+    linked = weak.withColumn("cell", F.explode(F.array_distinct(F.array(cell("start"), cell("end"))))).join(
         near, F.col("doc").eqNullSafe(F.col("s_doc")) & (F.col("digest") == F.col("s_digest"))
         & (F.col("cell") == F.col("s_cell")) & (F.col("role") != F.col("s_role"))
         & (F.col("s_strong") | F.col("own") & ((F.col("role") == "secret") | (F.col("s_role") == "secret")))
@@ -117,7 +117,10 @@ def scan(docs: DataFrame, reach: int = 200, doc_id: str = "doc_id", text: str =
     parts = stored(find_parts(docs, doc_id, text), "credential-parts")  # several joins read them
     spans = (link_parts(parts, reach).groupBy("doc", "digest")
              .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("_secrets")))
-    rows = docs.withColumn("_digest", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    joined = rows.join(spans, F.col(doc_id).eqNullSafe(F.col("doc")) & (F.col("_digest") == F.col("digest")), "left")
-    return joined.select(*[docs[c] for c in docs.columns if c != "secrets"],
+    # Columns are numbered, as the table may have any names.
+    rows = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    number = {name: F.col(f"c{i}") for i, name in enumerate(docs.columns)}
+    joined = rows.join(spans, number[doc_id].eqNullSafe(F.col("doc"))
+                       & (F.xxhash64(F.coalesce(number[text], F.lit(""))) == F.col("digest")), "left")
+    return joined.select(*[column.alias(name) for name, column in number.items() if name != "secrets"],
                          F.coalesce("_secrets", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")).alias("secrets"))
