@@ -4,7 +4,8 @@ A fixed public byte-level vocabulary supplies the pieces.  Each language has its
 own piece probabilities, learned by expectation-maximisation.  A word's
 probability is the sum over every way to cut it into pieces, from a forward
 pass; a text's is the product over its words.  Every byte is a piece, so no
-word is left out; words over ``PART`` bytes are scored in parts.
+word is left out.  Text without spaces is one long word and is summed whole; only
+learning takes words over ``PART`` bytes in parts.
 
 Null texts and texts without a letter get ``und`` with score 0.  Rows without a
 language are never learned from; with nothing to learn from, all get ``und``.
@@ -27,8 +28,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from riskframe.llm.storage import stored
 from riskframe.llm.words import BYTE_VALUES, PUNCTUATION, UP, mix, slices, span_hashes, text_bytes, word_spans
 
-PART = 24  # bytes scored at once; keeps products of probabilities within double range
-LONGEST = 12  # bytes of the longest piece used
+PART = 24  # bytes; products of probabilities of shorter words stay within double range
+LONGEST = 36  # bytes of the longest piece used; no piece of the default vocabulary is longer
 ROUNDS = 3
 
 _SEPARATORS = PUNCTUATION.copy()
@@ -82,6 +83,41 @@ def forward(letters: np.ndarray, model: Model) -> tuple[list[np.ndarray], dict[t
     return sums, pieces
 
 
+def long_words(raw: np.ndarray, begin: np.ndarray, end: np.ndarray, model: Model) -> np.ndarray:
+    """Log probability of each word in each language, for words of any length.
+
+    All words go forward together, longest first, and sums are scaled up when they get small.
+    """
+    order = np.argsort(begin - end, kind="stable")
+    begin, length = begin[order], (end - begin)[order]
+    shape = len(order), len(model.languages)
+    ahead = [np.ones(shape)] + [np.zeros(shape) for _ in range(LONGEST)]  # sums of the beginnings that end from here on
+    scale, logs, none = np.zeros(shape), np.empty(shape), len(model.keys)
+    for at in range(length[0] + 1):
+        sums = ahead.pop(0)
+        going = np.searchsorted(-length, -at)  # the words longer than this
+        logs[going:len(sums)] = np.log(sums[going:]) + scale[going:len(sums)]
+        sums, ahead = sums[:going], [later[:going] for later in ahead]
+        if going and sums.min() < 1e-200:
+            scale[:going] += np.log(sums)
+            ahead = [later / sums for later in ahead]
+            sums = np.ones_like(sums)
+        ahead.append(np.zeros_like(sums))
+        partial = np.zeros(going, dtype=np.uint64)
+        for i in range(LONGEST):
+            inside = np.searchsorted(-length, -(at + i))
+            if not inside:
+                break
+            partial = partial[:inside] + BYTE_VALUES[raw[begin[:inside] + at + i]] * UP[i]
+            found = mix(partial)
+            piece = np.minimum(np.searchsorted(model.keys, found), none - 1)
+            known = np.flatnonzero(model.keys[piece] == found)
+            ahead[i][known] += sums[known] * model.chances[piece[known]]
+    out = np.empty(shape)
+    out[order] = logs
+    return out
+
+
 def _distinct_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """First the text and number of every word, then for each word length: numbers and letters."""
     raw, starts = text_bytes(texts)
@@ -150,11 +186,18 @@ def identifier(model: Model):
     def identify(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
         for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
-            words = _distinct_words(part.column("text"))
-            owner, number, first = next(words)
+            raw, starts = text_bytes(part.column("text"))
+            begin, end, owner = word_spans(raw, starts, _SEPARATORS)
+            _, first, number = np.unique(span_hashes(raw, begin, end), return_index=True, return_inverse=True)
+            begin, end = begin[first], end[first]
             logs = np.zeros((len(first), len(model.languages)))
-            for same, letters, _ in words:
-                logs[same] = np.log(forward(letters, model)[0][-1])
+            for length in np.unique(np.minimum(end - begin, PART + 1)):
+                if length > PART:
+                    same = np.flatnonzero(end - begin > PART)
+                    logs[same] = long_words(raw, begin[same], end[same], model)
+                else:
+                    same = np.flatnonzero(end - begin == length)
+                    logs[same] = np.log(forward(raw[begin[same][:, None] + np.arange(length)], model)[0][-1])
             total = np.stack([np.bincount(owner, column[number], part.num_rows) for column in logs.T], axis=1)
             share = np.exp(total - total.max(axis=1, keepdims=True))
             langs.append(total.argmax(axis=1))
