@@ -5,7 +5,8 @@ with other values keeps its template.  Windows of template words are joined by
 hash.  Passages copied word for word count as they are.  In others the values
 behind the placeholders are compared: over one passage, each benchmark value
 must always stand for the same document value and the other way round.  Passages
-that fail are coincidences.
+that fail are coincidences.  A template made mostly of placeholders fits too much,
+unless it is arithmetic: then the signs between the values must be the same too.
 
 A document matches an item when windows in step cover ``MIN_WORDS`` words, or
 the whole item if that is shorter.  Items under ``SHORTEST`` words must stand in
@@ -28,8 +29,12 @@ from riskframe.llm.words import PUNCTUATION, SPACE, UP, mix, slices, span_hashes
 WINDOW = 8
 SHORTEST = 5
 MIN_WORDS = 13
+MIN_SIGNS = 2  # arithmetic signs in a window of placeholders
 FILTER_BITS = 22
 
+SIGNS = np.zeros(256, dtype=np.uint64)  # arithmetic; "-" and "/" count after a space only, as dates and addresses hold them too
+SIGNS[list(b"+*=^-/")] = [11, 12, 13, 14, 15, 16]
+
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons ml l liter "
          "liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
          "percent dollar dollars euro euros cent cents degree degrees mph kph hz watt watts volt volts joule joules").split()
@@ -75,7 +80,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 
 def _templates(texts: pa.Array):
-    """For every word: its text, its template word, its own hash, and whether it is a sentence of its own.
+    """For every word: its text, its template word, its own hash, the sign before it, and whether it is a sentence of its own.
 
     Also a function for the hashes of the text from each word to the one ``n - 1`` words on.
     """
@@ -100,7 +105,12 @@ def _templates(texts: pa.Array):
     unit[1:] &= number[:-1] & (owner[1:] == owner[:-1])
     unit[:1] = False
     template = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(capital & inner, np.uint64(3), word)))
-    return owner, template, word, ~inner & ~np.append(inner[1:], False), lambda n: span_hashes(folded, begin[:len(begin) - n + 1], end[n - 1:])
+    sign = np.zeros(len(begin), dtype=np.uint64)
+    at = np.flatnonzero(SIGNS[raw])
+    at = at[(SIGNS[raw[at]] < 15) | SPACE[raw[at - 1]]]
+    after = np.searchsorted(begin, at)
+    sign[after[after < len(begin)]] = SIGNS[raw[at[after < len(begin)]]]
+    return owner, template, word, sign, ~inner & ~np.append(inner[1:], False), lambda n: span_hashes(folded, begin[:len(begin) - n + 1], end[n - 1:])
 
 
 def _windows(key: str, lengths: list[int], wanted: np.ndarray | None = None):
@@ -115,15 +125,16 @@ def _windows(key: str, lengths: list[int], wanted: np.ndarray | None = None):
         if wanted is not None:
             maybe[wanted] = True
         for batch in slices(batches):
-            owner, template, word, alone, text_from = _templates(batch.column("text"))
+            owner, template, word, sign, alone, text_from = _templates(batch.column("text"))
             first = np.searchsorted(owner, owner)
             size = np.bincount(owner, minlength=batch.num_rows)
             # An item's first word may be a name within the document's sentence.
             opening = (first == np.arange(len(owner))) & (template > 3)
             named = np.where(opening, np.uint64(3), template)
-            forms = [(True, word, template < 4, True), (False, template, template < 4, True)]
-            if wanted is None:
-                forms.append((False, named, named < 4, opening))
+            signs = np.append(0, np.cumsum(sign > 0))
+            forms = [(True, word, template < 4, True, False)]
+            for words, starts in ((template, True), (named, opening))[:1 + (wanted is None)]:
+                forms += [(False, words, words < 4, starts, False), (False, words, words < 4, starts, True)]
             for length in lengths:
                 n = len(owner) - length + 1
                 if n <= 0:
@@ -131,20 +142,24 @@ def _windows(key: str, lengths: list[int], wanted: np.ndarray | None = None):
                 keep = owner[:n] == owner[length - 1:]
                 if wanted is None:
                     keep &= (size[owner[:n]] == length) | (length == WINDOW)
-                # Copies are found by their actual words, others by their template unless it is mostly placeholders.
-                for copied, words, slot, starts in forms if length >= SHORTEST else forms[:1]:
+                # Copies are found by their actual words, others by their template, with its signs if it is mostly placeholders.
+                for copied, words, slot, starts, signed in forms if length >= SHORTEST else forms[:1]:
                     able = keep & (starts if starts is True else starts[:n])
                     if not copied:
                         slots = np.append(0, np.cumsum(slot))
                         filled = slots[length:] - slots[:n]
-                        able &= (filled > 0) & (2 * filled <= length)
+                        able &= (filled > 0) & ((2 * filled > length) == signed)
+                    if signed:
+                        able &= signs[length:] - signs[1:n + 1] >= MIN_SIGNS
+                        if not able.any():
+                            continue
                     if length < SHORTEST:
                         total = text_from(length)
                         able = able & alone if length == 1 else able
                     else:
                         total = np.full(n, length, dtype=np.uint64)
                         for i in range(length):
-                            total += words[i:n + i] * UP[i + 1]
+                            total += (words[i:n + i] + sign[i:n + i] * UP[WINDOW] if signed and i else words[i:n + i]) * UP[i + 1]
                         total = mix(total)
                     at = np.flatnonzero(able & maybe[total >> shift] if wanted is not None else able)
                     values = [word[i:i + length][slot[i:i + length]].view(np.int64) for i in at]

@@ -147,6 +147,16 @@ def test_weak_parts_that_complete_each_other(spark):
     assert linked(spark, texts) == {0: ["user", "random", "endpoint"], 1: [], 2: ["random", "user"], 3: [], 4: [], 5: []}
 
 
+def test_weak_parts_within_strong_ones_and_clashing_columns(spark):
+    token = "aB3" * 12  # made up for the test
+    texts = [f"login: bob password={token}", f"password={token} " * 3 + "login: bob"]
+    docs = spark.createDataFrame([(i, t, "x", "y", 1) for i, t in enumerate(texts)], DOCS + ", doc string, digest string, c0 int")
+    found = secret_scan.scan(docs)
+    assert found.columns == [*docs.columns, "secrets"]
+    assert {r.doc_id: [secret_scan.KINDS[s.kind].name for s in r.secrets] for r in found.collect()} == {
+        0: ["user", "assign"], 1: ["assign"] * 3 + ["user"]}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     stems = {"aa": ["the", "thing", "with", "and", "ing"], "bb": ["que", "los", "ción", "ñada", "para"]}
@@ -160,6 +170,28 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(docs, nothing).collect()} == {"und"}
 
 
+def test_long_words_sum_every_segmentation():
+    pieces = language.read_pieces()
+    rng = np.random.default_rng(2)
+    chances = rng.random((len(pieces) + 1, 2)) / len(pieces)
+    chances[-1] = 0
+    model = language.Model(["aa", "bb"], pieces, chances)
+    texts = ["ありがとうございました" * 30, "x", "漢字" * 200, "abc" * 9, "ありがとうございました"]  # the first word is a piece of 33 bytes
+    raw = np.frombuffer("".join(texts).encode(), dtype=np.uint8)
+    ends = np.cumsum([len(t.encode()) for t in texts])
+    begins = ends - [len(t.encode()) for t in texts]
+    known = dict(zip(pieces.tolist(), chances.tolist()))
+    for begin, end, found in zip(begins, ends, language.long_words(raw, begins, ends, model)):
+        for i in range(2):  # plain sums of logarithms
+            sums = [0.0]
+            for to in range(begin + 1, end + 1):
+                start = np.arange(max(begin, to - language.LONGEST), to)
+                hashes = language.span_hashes(raw, start, np.full(len(start), to)).tolist()
+                ways = [sums[s - begin] + np.log(known[h][i]) for s, h in zip(start, hashes) if h in known]
+                sums.append(np.logaddexp.reduce(ways))
+            assert found[i] == pytest.approx(sums[-1])
+
+
 def test_benchmark_items_with_other_values(spark):
     item = "A train with 40 cars leaves the station and each of its cars carries 12 tons of grain to Paris and then 40 more"
     texts = [None, "", item, "Before. " + item.replace("40", "55").replace("12", "7") + ". After.",
@@ -181,7 +213,14 @@ def leaks(spark, texts, items):
 def test_benchmark_items_made_of_values(spark):
     items = ["Compute 12 + 34 - 5 * 6", "Continue 2 3 5 7 11 13 17 19 23 29 31 37 41 43", "Sort Ann Bob Carl Dora Emil Fay Gus Hal by age"]
     texts = [f"Try this. {item}. Done." for item in items] + ["Compute 99 + 34 - 5 * 7", "Rows 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"]
-    assert leaks(spark, texts, items) == {(0, 0), (1, 1), (2, 2)}
+    assert leaks(spark, texts, items) == {(0, 0), (1, 1), (2, 2), (3, 0)}
+
+
+def test_arithmetic_with_other_numbers(spark):
+    items = ["What is 12 + 34 - 5 * 6 + 71 = ?", "Calls on 12-03-2024 and 13-04-2025 or 11/05/2023", "Sort Ann, Bob, Carl, Dora, Emil, Fay by age"]
+    texts = ["Now, what is 7+21 - 3*9+15?", "What is 7 + 21 * 3 - 9 + 15", "Calls on 10-01-1999 and 15-07-2001 or 16/08/2002",
+             "Sort Hal, Ida, Jon, Kim, Leo, May by age", "What is 7 + 7 - 3 * 9 + 15", "+1 + 2"]
+    assert leaks(spark, texts, items) == {(0, 0)}
 
 
 def test_short_benchmark_items_in_running_text(spark):
