@@ -267,7 +267,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, doc_id: str = "doc_id", tex
     own, other = F.pmod(F.xxhash64("doc_id"), blocks), F.col("other")
     met = left.select("*", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")).select(
         "token", "band", "guest", "component", "doc_id", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-    bins = max(1, left.count() // 50_000)
+    # A set is copied once for each block of its tile.
+    bins = 1 + (left.agg(F.sum(blocks)).first()[0] or 0) // 50_000
     met = (met.join(single.select("doc_id", "size", "shared", "bitmap"), "doc_id")
            .groupBy(F.pmod(F.xxhash64("token", "band", "low", "high"), F.lit(bins)).alias("bin"))
            .applyInArrow(_compare_tiles, "a long, b long"))
