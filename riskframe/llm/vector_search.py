@@ -53,40 +53,44 @@ def _pack(scale: float):
 
 
 def threshold_search(query: np.ndarray, query_id: int, ids: np.ndarray, rows: np.ndarray,
-                     order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best rows of one block; ``order`` sorts each column of ``rows``."""
-    used = np.flatnonzero(query)
-    columns = np.where(query[used] > 0, order[::-1, used], order[:, used]) if len(used) else order[:, :1]
-    depth, n = max(k, 8), len(rows)
+                     lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the k best rows of one block; ``lists`` has each dimension's rows in order of their value."""
+    n, rising, falling = len(rows), np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+    unmet = ids != query_id
+    met, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    depth = max(k, 8)
     while True:
         depth = min(depth * 4, n)
-        met = np.zeros(n, dtype=bool)
-        met[columns[:depth].ravel()] = True
-        met = np.flatnonzero(met)
-        met = met[ids[met] != query_id]
-        scores = rows[met] @ query
-        if depth < n and len(scores) >= k:
-            bound = rows[columns[depth - 1], used] @ query[used] if len(used) else 0
-            if np.partition(scores, len(scores) - k)[len(scores) - k] <= bound:
-                continue
-        elif depth < n:
-            continue
-        best = np.lexsort((ids[met], -scores))[:k]
-        return ids[met][best], scores[best]
+        near = np.zeros(n, dtype=bool)
+        near[lists[rising, n - depth:]] = True
+        near[lists[falling, :depth]] = True
+        # With nothing left in the lists, all rows are met; so are they for a query of zeros.
+        new = np.flatnonzero(unmet & near if depth < n else unmet)
+        unmet[new] = False
+        met, scores = np.append(met, new), np.append(scores, rows[new] @ query)
+        if depth == n or not unmet.any():
+            break
+        if len(scores) >= k:
+            bound = (rows[lists[rising, n - depth], rising] @ query[rising]
+                     + rows[lists[falling, depth - 1], falling] @ query[falling])
+            if np.partition(scores, len(scores) - k)[len(scores) - k] > bound:
+                break
+    best = np.lexsort((ids[met], -scores))[:k]
+    return ids[met][best], scores[best]
 
 
 def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = order = None
+        last = lists = None
         for batch in batches:
             for pair in batch.to_pylist():
                 size = pair["size"]
                 ids = np.frombuffer(pair["ids"], dtype=np.int64)
                 rows = np.frombuffer(pair["vectors"], dtype=np.int64).reshape(-1, size)
                 if pair["vectors"] != last:
-                    last, order = pair["vectors"], np.argsort(rows, axis=0, kind="stable")
+                    last, lists = pair["vectors"], np.ascontiguousarray(np.argsort(rows, axis=0).T)
                 queries = np.frombuffer(pair["query_vectors"], dtype=np.int64).reshape(-1, size)
-                found = [(q, *threshold_search(v, q, ids, rows, order, k))
+                found = [(q, *threshold_search(v, q, ids, rows, lists, k))
                          for q, v in zip(np.frombuffer(pair["query_ids"], dtype=np.int64).tolist(), queries)]
                 yield pa.RecordBatch.from_pydict({
                     "query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]).astype(np.int64),
