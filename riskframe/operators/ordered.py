@@ -67,33 +67,3 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_col
     out = local.join(F.broadcast(offsets), ["_part", *group_cols], "left")
     return out.select(*df.columns, *[
         (F.coalesce(F.col(f"_{c}_offset"), F.lit(0)) + F.col(f"_{c}_local")).alias(f"{c}_before") for c in sum_cols])
-
-
-def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
-                    probs: list[float]) -> DataFrame:
-    """Linearly interpolated quantiles per group, as pandas and numpy compute them.
-
-    The quantile p of n sorted values sits at position p(n - 1) and
-    interpolates between the two order statistics around it.  Only distinct
-    values with their counts are ranked, and the ranks asked for are matched
-    with a broadcast table, so no group is collected in one task.  Returns
-    (group, p, q); null values are skipped.
-    """
-    values = long_df.filter(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col)))
-    counts = values.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = running_totals(counts, [group_col], value_col, ["_cnt"])
-    sizes = counts.groupBy(group_col).agg(F.sum("_cnt").alias("_n"))
-    wanted = sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    wanted = wanted.withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-    wanted = wanted.withColumns({"_lo": F.floor("_pos"), "_hi": F.ceil("_pos")})
-    ranks = wanted.select(group_col, "p", "_pos", "_lo", F.explode(F.array("_lo", "_hi")).alias("_r"))
-    ranks = ranks.dropDuplicates([group_col, "p", "_r"])
-    hit = ranked.join(
-        F.broadcast(ranks), [group_col], "inner").filter(
-        (F.col("_cnt_before") <= F.col("_r")) & (F.col("_r") < F.col("_cnt_before") + F.col("_cnt")))
-    at = hit.select(group_col, "p", "_pos", "_lo", "_r", F.col(value_col).alias("_v"))
-    lo = at.filter(F.col("_r") == F.col("_lo")).select(group_col, "p", "_pos", "_lo", F.col("_v").alias("_vlo"))
-    hi = at.select(group_col, "p", F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    both = lo.join(hi.join(wanted.select(group_col, "p", "_hi"), [group_col, "p", "_hi"]), [group_col, "p"])
-    return both.select(group_col, "p", (F.col("_vlo") + (F.col("_pos") - F.col("_lo"))
-                                        * (F.col("_vhi") - F.col("_vlo"))).alias("q"))

@@ -15,7 +15,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordered import exact_quantiles
+from riskframe.operators.quantiles import ACCURACY, exact_quantiles, number, sketched_bounds
 
 Z95 = 1.96
 ROUNDING = 1e-12  # share of a sum of squares that may be left by rounding
@@ -85,45 +85,30 @@ def gap_profile(df: DataFrame, min_rows: int = 100) -> DataFrame:
             .withColumn("fraud_rate", F.col("fraud_rows") / F.col("rows")))
 
 
-def _long(df: DataFrame, columns: list[str], name: str = "column_name",
-          value: str = "value") -> DataFrame:
-    """Unpivot numeric columns to (column_name, value double)."""
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value)) for c in columns
-    ])).alias("kv")).select(f"kv.{name}", f"kv.{value}")
+QUARTILES = [0.25, 0.5, 0.75]
 
 
-def numeric_summary(df: DataFrame, columns: list[str], exact: bool = True,
-                    accuracy: int = 10_000) -> DataFrame:
+def numeric_summary(df: DataFrame, columns: list[str], exact: bool = True) -> DataFrame:
     """n, mean, sample deviation, min, quartiles and max per column, nulls skipped.
 
-    Exact quartiles interpolate between order statistics (distributed ranking
-    of distinct values); approximate ones come from Spark's quantile sketch
-    with rank error about 1 / ``accuracy``.
+    One aggregation gives all but the exact quartiles, which ``quantiles``
+    finds from a sketch.  Approximate ones are the sketch's own.
     """
-    long = _long(df, columns)
-    valid = F.col("value").isNotNull() & ~F.isnan("value")
-    base = long.filter(valid).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"), F.max("value").alias("max"),
-        *([] if exact else [F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q")]))
-    names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
-    all_cols = df.sparkSession.range(1).select(names)
+    def measured(c: str) -> Column:
+        x = number(c)
+        sketch = sketched_bounds(c, QUARTILES) if exact else F.percentile_approx(x, QUARTILES, ACCURACY)
+        return F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+                        F.min(x).alias("min"), F.max(x).alias("max"), sketch.alias("sketch")).alias(c)
+
+    stats = df.agg(*[measured(c) for c in columns]).first()
     if exact:
-        q = exact_quantiles(long, "column_name", "value", [0.25, 0.5, 0.75])
-        qw = q.groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("q"))
-        qw = qw.select("column_name", F.col("`0.25`").alias("q25"), F.col("`0.5`").alias("q50"),
-                       F.col("`0.75`").alias("q75"))
-        stats = base.join(qw, "column_name", "left")
+        quartiles = exact_quantiles(df, {c: stats[c]["n"] for c in columns}, {c: stats[c]["sketch"] for c in columns}, QUARTILES)
     else:
-        stats = base.select("*", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                            F.col("_q")[2].alias("q75")).drop("_q")
-    out = all_cols.join(F.broadcast(stats), "column_name", "left")
-    cols = ["column_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean"]
-    if exact:
-        cols.append(F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"))
-    cols += ["min", "q25", "q50", "q75", "max"]
-    return out.select(*cols)
+        quartiles = {c: stats[c]["sketch"] or [None] * 3 for c in columns}
+    rows = [(c, s["n"], s["mean"], *[s["stddev"]] * exact, s["min"], *quartiles[c], s["max"])
+            for c in columns for s in [stats[c]]]
+    numbers = ["mean", *["stddev"] * exact, "min", "q25", "q50", "q75", "max"]
+    return df.sparkSession.createDataFrame(rows, "column_name string, n long, " + ", ".join(f"{c} double" for c in numbers))
 
 
 def pearson(x: Column, y: Column) -> Column:

@@ -74,6 +74,12 @@ def test_approx_summary_rank_error(spark, sf001):
     for r in profiling.approx_numeric_summary(spark, sf001).collect():
         e = exact[r.column_name]
         assert r.n == e.n and r.min == pytest.approx(e.min) and r.max == pytest.approx(e.max)
+    rows = profiling.prepared_eda_rows(spark, sf001).select("purchase_value", "time_diff").toPandas()
+    approx = {r.column_name: r for r in profiling.approx_numeric_summary(spark, sf001).collect()}
+    for column in rows:
+        values = rows[column].dropna()
+        for p, q in zip((0.25, 0.5, 0.75), approx[column][-4:-1]):
+            assert (values < q).mean() - 0.01 <= p <= (values <= q).mean() + 0.01
 
 
 def test_numeric_columns_from_schema(spark, sf0001):

@@ -17,7 +17,7 @@ from riskframe.operators import profile as prof
 from riskframe.operators import scores as sc
 from riskframe.operators.encoding import rank_distinct
 from riskframe.operators.features import EDA_FEATURE_COLUMNS, extract_features
-from riskframe.operators.ordered import exact_quantiles
+from riskframe.operators.quantiles import Sought, values_at
 from riskframe.operators.range_join import plan_range_join, range_join
 from riskframe.schemas import IP_RANGES, PURCHASES
 
@@ -138,11 +138,20 @@ def test_skewness_and_logging(spark):
     assert prep.fit_skewed(df, ["x", "c"]) == ["x"]
 
 
-def test_exact_quantiles_interpolate(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("a", None)],
-                               "g string, v double")
-    q = {r.p: r.q for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75]).collect()}
-    assert q == pytest.approx({0.25: 1.75, 0.5: 2.5, 0.75: 4.75})
+def test_exact_quartiles_interpolate(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (10.0, None), (None, None), (math.nan, None)],
+                               "v double, nothing double")
+    got = {r.column_name: r for r in prof.numeric_summary(df, ["v", "nothing"]).collect()}
+    assert (got["v"].n, got["v"].q25, got["v"].q50, got["v"].q75) == (4, 1.75, 2.5, 4.75)
+    assert tuple(got["nothing"])[1:] == (0, *[None] * 7)
+
+
+def test_quantiles_of_large_columns_and_wrong_bounds(spark):
+    n = 50_001
+    df = spark.range(n).select((F.col("id") * 7919 % n).cast("double").alias("v"), F.floor(F.col("id") / 20_000).alias("ties"))
+    got = {r.column_name: (r.q25, r.q50, r.q75) for r in prof.numeric_summary(df, ["v", "ties"]).collect()}
+    assert got == {"v": (12_500, 25_000, 37_500), "ties": (0, 1, 1)}
+    assert values_at(df, [Sought("v", 100, 200.0, 300.0)]) == {("v", 100): 100.0}
 
 
 def test_constant_column_correlation_is_null(spark):
