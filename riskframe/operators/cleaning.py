@@ -25,6 +25,12 @@ def canonical(c: Column, allowed: list[str]) -> Column:
     return out.otherwise(F.lit(INVALID))
 
 
+def standard_categories(df: DataFrame) -> DataFrame:
+    """Source, browser and sex in their canonical spelling; any other text becomes null."""
+    return df.withColumns({c: F.nullif(canonical(F.col(c), allowed), F.lit(INVALID))
+                           for c, allowed in (("source", SOURCES), ("browser", BROWSERS), ("sex", SEXES))})
+
+
 def standardize(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split purchases into canonical good rows (distinct) and quarantined bad rows.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import prepare as prep
+from riskframe.operators.cleaning import standard_categories
 
 MISSING = -1.0e6
 TREES = 100
@@ -58,7 +59,7 @@ class PreparationState:
 
 
 def _binned(features: DataFrame, min_country_rows: int, unknown_rows: int) -> DataFrame:
-    rows = prep.drop_columns(features, "model")
+    rows = standard_categories(prep.drop_columns(features, "model"))
     rows = prep.impute_country(rows, unknown_rows=unknown_rows)
     return prep.bin_rare_countries(rows, min_country_rows)
 
@@ -66,9 +67,9 @@ def _binned(features: DataFrame, min_country_rows: int, unknown_rows: int) -> Da
 def fit_preparation(features: DataFrame, min_country_rows: int = 200, limit: float = 0.5) -> PreparationState:
     """Fit the skew reduction and the vocabulary over all feature rows.
 
-    The vocabulary is bounded by the category domains (a few channels,
-    browsers, sexes, weekdays, 53 weeks and the countries above the size
-    cut-off, plus 'Small' and 'unknown').
+    The vocabulary is bounded: channels, browsers and sexes are standardised
+    first, so that text typed otherwise adds no input; besides there are weekdays,
+    53 weeks and the countries of the range table above the size cut-off.
     """
     unknown_rows = features.where("country is null").count()
     rows = _binned(features, min_country_rows, unknown_rows)
