@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.operators.features import extract_features
 from riskframe.operators.range_join import RangePlan, plan_range_join, range_join
+from riskframe.schemas import ENRICHED_COLUMNS
 from riskframe.sources.store import TableStore, input_signature
 from riskframe.sources.tables import csv_path, exists, read_ip_ranges, read_purchases, table_path
 
-ENRICHED_TABLE = "enriched"
+# A step whose rows or layout change gets a new name here, so that tables it stored before are not read.
+ENRICHED_TABLE = "enriched-by-month"
 FEATURES_TABLE = "features"
 
 
@@ -34,10 +39,36 @@ def enriched_rows(spark: SparkSession, data_dir: str, plan: RangePlan | None = N
                       "lower_bound_ip_address", "upper_bound_ip_address", plan=plan)
 
 
+def store_enriched(spark: SparkSession, data_dir: str) -> str:
+    """Join purchases to ranges and store the result as a new run; returns its path.
+
+    The table is partitioned by month of purchase.  Rows meet by month before
+    they are written, as every task would otherwise leave a file in each month;
+    Spark splits large months over many tasks.
+    """
+    rows = enriched_rows(spark, data_dir).withColumn("purchase_month", F.trunc("purchase_time", "month"))
+    return store_for(spark, data_dir).write(ENRICHED_TABLE, rows.hint("rebalance", "purchase_month"), ["purchase_month"])
+
+
+def read_enriched(spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None) -> DataFrame:
+    """The stored enriched rows, or those of purchases from ``since`` to the day before ``until``.
+
+    Only the files of months within these days are read.  Raises
+    ``StoredTableMissingError`` if the table was never written.
+    """
+    rows = store_for(spark, data_dir).read(ENRICHED_TABLE)
+    if since is not None:
+        rows = rows.where((F.col("purchase_month") >= F.lit(since.replace(day=1))) & (F.col("purchase_time") >= F.lit(since)))
+    if until is not None:
+        rows = rows.where((F.col("purchase_month") < F.lit(until)) & (F.col("purchase_time") < F.lit(until)))
+    return rows.select(*ENRICHED_COLUMNS)
+
+
 def stored_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched table, written first if no run exists yet."""
-    return store_for(spark, data_dir).get_or_build(
-        ENRICHED_TABLE, lambda: enriched_rows(spark, data_dir))
+    if store_for(spark, data_dir).latest(ENRICHED_TABLE) is None:
+        store_enriched(spark, data_dir)
+    return read_enriched(spark, data_dir)
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

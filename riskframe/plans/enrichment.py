@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.plans.base import ENRICHED_TABLE, enriched_rows, store_for
+from riskframe.plans.base import enriched_rows, read_enriched, store_enriched
 from riskframe.schemas import ENRICHED_COLUMNS, IP_RANGES, PURCHASES
 from riskframe.sources.csv_tables import read_csv
 from riskframe.sources.tables import StoredTableMissingError, csv_path, read_ip_ranges, read_purchases
@@ -75,29 +77,22 @@ def enrichment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_counts(read_purchases(spark, data_dir), read_enriched(spark, data_dir))
 
 
-def store_enriched_table(spark: SparkSession, data_dir: str) -> str:
-    """Join purchases to ranges and store the result as a new run; returns its path."""
-    return store_for(spark, data_dir).write(ENRICHED_TABLE, enriched_rows(spark, data_dir))
-
-
 def enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every purchase in a country, store the enriched table and return it.
 
     Re-running stores a new run that replaces the previous one for every reader.
     ``enrichment_report`` gives its match counts.
     """
-    store_enriched_table(spark, data_dir)
-    return store_for(spark, data_dir).read(ENRICHED_TABLE)
-
-
-def scan_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read back the stored enriched table; fails clearly if ``enrich_purchases`` never stored one."""
+    store_enriched(spark, data_dir)
     return read_enriched(spark, data_dir)
 
 
-def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored enriched table; raises ``StoredTableMissingError`` if never written."""
-    return store_for(spark, data_dir).read(ENRICHED_TABLE).select(*ENRICHED_COLUMNS)
+def scan_enriched(spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None) -> DataFrame:
+    """Read back the stored enriched table; fails clearly if ``enrich_purchases`` never stored one.
+
+    With days given, only purchases from ``since`` to the day before ``until``.
+    """
+    return read_enriched(spark, data_dir, since, until)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.plans import enrichment, evaluation, features, modelling, preparation, profiling, quality, streams
+from riskframe.plans.base import stored_enriched
 from riskframe.sources.store import TableStore
 from riskframe.sources.tables import SchemaMismatchError, StoredTableMissingError, read_declared
 from riskframe.schemas import PURCHASES
@@ -168,6 +169,20 @@ def test_scan_enriched_reads_the_stored_table(spark, sf0001):
     assert enrichment.read_enriched(spark, sf0001).count() == written
 
 
+@pytest.mark.parametrize("since, until", [(dt.date(2015, 3, 10), dt.date(2015, 5, 1)), (None, dt.date(2015, 2, 2)),
+                                          (dt.date(2015, 11, 30), None)])
+def test_scan_of_some_days_reads_their_months_only(spark, sf0001, since, until):
+    whole = stored_enriched(spark, sf0001)
+    some = enrichment.scan_enriched(spark, sf0001, since, until)
+    day = F.to_date("purchase_time")
+    wanted = whole.where((day >= F.lit(since or dt.date(2000, 1, 1))) & (day < F.lit(until or dt.date(2100, 1, 1))))
+    assert some.columns == whole.columns
+    assert 0 < some.count() == wanted.count() < whole.count()
+    assert some.exceptAll(wanted).isEmpty()
+    scan = some._jdf.queryExecution().executedPlan().toString()
+    assert "purchase_month" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_stream_restart_adds_nothing(spark, sf0001):
     spark.conf.set("riskframe.work.namespace", "stream-" + os.urandom(4).hex())
     first = streams.windowed_fraud_monitor(spark, sf0001).agg(F.sum("rows")).first()[0]
