@@ -10,10 +10,10 @@
    hashed bitmaps, then its sorted shingles are intersected.
 
 Large groups of copies never give all their pairs.  First each set is compared
-with one fellow that shares its smallest hash, then with one set of each
-component it meets in a tile.  Tiles that still hold several components compare
-all bitmaps between them, so no link between components is lost; crowded tiles
-are cut into blocks that meet in separate tasks.
+with one fellow that shares its smallest hash, then, in rounds, with one set of
+each component it meets in a tile.  Tiles that still hold several components
+compare all bitmaps between them, so no link between components is lost;
+crowded tiles are cut into blocks that meet in separate tasks.
 
 Words are runs of characters other than white space, A-Z lower-cased.  A text
 with fewer words than a shingle is one shingle; null and empty texts have none
@@ -23,6 +23,7 @@ and link with nothing.  Rows without an id take no part.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -248,21 +249,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, doc_id: str = "doc_id", tex
     crowded = tiles.groupBy("token", "band").agg(F.count("*").alias("n")).where("n > 1")
     tiles = stored(tiles.join(crowded, ["token", "band"]), "tiles")
 
-    def placed(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Tiles that hold several components: their sets, and the smallest component's smallest set."""
+    # Sets that do not link with one set of their tile may link with another of the same group.  So every round
+    # takes another one, until few pairs are left to compare or a round merges little.
+    distinct, before = single.count(), float("inf")
+    for turn in itertools.count():
         labels = connected(links)
         here = tiles.join(labels, tiles["doc_id"] == labels["node"], "left").select(
             "doc_id", "band", "token", "guest", "n", F.coalesce("label", "doc_id").alias("component"))
-        mixed = here.groupBy("token", "band").agg(F.min(F.struct("component", "doc_id")).alias("hub"), F.max("component").alias("last"))
-        return here, mixed.where("hub.component <> last").select("token", "band", "hub")
+        mixed = here.groupBy("token", "band").agg(
+            F.min_by(F.struct("component", "doc_id"), F.xxhash64("doc_id", F.lit(turn))).alias("hub"),
+            F.count("*").cast("double").alias("held"), F.min("component").alias("first"), F.max("component").alias("last"))
+        left = stored(here.join(mixed.where("first <> last").select("token", "band", "hub", "held"), ["token", "band"]), "mixed-tiles")
+        pairs = left.agg(F.sum((F.col("held") - 1) / 2)).first()[0] or 0
+        if pairs <= distinct or pairs > 0.75 * before:
+            break
+        before = pairs
+        one_each = (left.where("component <> hub.component")
+                    .groupBy("doc_id", F.col("hub.component").alias("other")).agg(F.min("hub.doc_id").alias("a")))
+        links = links.unionAll(_verified(one_each.select("a", F.col("doc_id").alias("b")), single))
 
-    here, mixed = placed(links)
-    one_each = (here.join(mixed, ["token", "band"]).where("component <> hub.component")
-                .groupBy("doc_id", F.col("hub.component").alias("other")).agg(F.min("hub.doc_id").alias("a")))
-    links = links.unionAll(_verified(one_each.select("a", F.col("doc_id").alias("b")), single))
-
-    here, mixed = placed(links)
-    left = stored(here.join(mixed.drop("hub"), ["token", "band"]), "mixed-tiles")
     blocks = F.ceil(F.col("n") / BLOCK)
     own, other = F.pmod(F.xxhash64("doc_id"), blocks), F.col("other")
     met = left.select("*", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")).select(

@@ -104,6 +104,25 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert {tuple(r) for r in got} == plain_components(texts)
 
 
+def test_group_whose_members_link_with_some_others_only(spark):
+    # Each copy lacks other words of one text, so that about half of all pairs link.
+    rng, base = random.Random(3), words(100, 9)
+    gaps = [set(rng.sample(range(100), 3)) for _ in range(120)]
+    rows = [(i, " ".join(w for at, w in enumerate(base) if at not in gap)) for i, gap in enumerate(gaps)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    groups = {i: i for i in sets}
+    linked = 0
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                linked += 1
+                old, new = max(groups[a], groups[b]), min(groups[a], groups[b])
+                groups = {i: new if g == old else g for i, g in groups.items()}
+    assert 0 < linked < 120 * 119 / 2
+    assert {r.doc_id: r.component_id for r in found} == groups
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([(None, "a b")], DOCS)).count() == 0
 
