@@ -3,8 +3,9 @@
 The standard library's streaming parser cuts a page into lines, one for each
 block of text.  A line's ratio is its characters for each tag met since the
 line before.  Gaussian smoothing carries weight between neighbours, and regions
-of the page whose smoothed ratio reaches the threshold are content.  Whole
-regions are kept, short lines included.
+of the page whose smoothed ratio reaches the threshold are content.  The
+threshold follows the ratio of the page's typical text, so a single very long
+block does not set it.  Whole regions are kept, short lines included.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out by element and by class name.  An article element is
@@ -61,7 +62,7 @@ HEADER = re.compile(r"(?:^|\s)(?:site-|page-|top-)?header(?:$|\s)", re.IGNORECAS
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 SMOOTHING = 2  # lines on either side
-SHARE = 0.1  # of the page's highest smoothed ratio
+SHARE = 0.1  # of the smoothed ratio that half of the page's text reaches
 HINT = 4  # text in article elements counts so many times when it competes with other text
 
 
@@ -188,6 +189,12 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(ratios, weights / weights.sum(), mode="full")[SMOOTHING:SMOOTHING + len(ratios)]
 
 
+def typical(ratios: np.ndarray, sizes: np.ndarray) -> float:
+    """The highest ratio that at least half of all characters reach."""
+    order = np.argsort(-ratios, kind="stable")
+    return float(ratios[order][np.searchsorted(np.cumsum(sizes[order]), sizes.sum() / 2)])
+
+
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in order, with an empty line between them."""
     parser = _Lines()
@@ -200,10 +207,11 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     ratios = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
+    threshold = SHARE * typical(ratios, np.array([len(text) for text, _, _ in lines]))
     # Smoothing also lifts lines beside the article, so most of a region's text must reach the threshold.
     above: defaultdict[int, int] = defaultdict(int)
     for (text, _, region), ratio in zip(lines, ratios):
-        above[region] += len(text) if ratio >= SHARE * ratios.max() else -len(text)
+        above[region] += len(text) if ratio >= threshold else -len(text)
     content = {region for region, excess in above.items() if excess >= 0}
     # Articles, each oddly named wrapper's articles, and all other text compete by their length.
     groups: defaultdict[str | int, list[tuple[str, int, int]]] = defaultdict(list)

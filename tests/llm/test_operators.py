@@ -280,6 +280,12 @@ def test_article_after_elements_without_end_tags(listed):
     assert page_text.main_text(f"<body>{listed}<article><p>The article.</article>") == "The article."
 
 
+def test_page_text_keeps_short_paragraphs_beside_a_very_long_one():
+    blocks = ["Short paragraph. " * 4] * 60 + ["long " * 600] + ["Short paragraph. " * 4] * 60
+    page = "<nav>Menu</nav><article>" + "".join(f"<p>{block}</p>" for block in blocks) + "</article>"
+    assert page_text.main_text(page) == "\n\n".join(block.strip() for block in blocks)
+
+
 def test_items_end_where_the_next_begins():
     rows = "<table><tr><td class=menu>Menu<td>One<tr><td>Two<table><tr><td>Inner</table></table>"
     assert page_text.main_text(f"<article><ul><li class=menu>Menu<li>Point</ul>{rows}</article>") == "Point\n\nOne\n\nTwo\n\nInner"
