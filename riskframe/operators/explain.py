@@ -7,44 +7,18 @@ takes the change.  So the changes add up to the row's log-odds of fraud.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.boosting import BoostedTrees
 from riskframe.operators.model import PreparationState
 from riskframe.operators.prepare import MODEL_INPUTS, MODEL_NUMERIC_INPUTS
 
 
-class Trees(NamedTuple):
-    """All nodes of a model.  A leaf is its own left and right; ``output`` is the mean log-odds a node adds."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    output: np.ndarray
-
-
-def read_trees(spark: SparkSession, path: str, weights: list[float]) -> Trees:
-    """The nodes of the model saved at ``path``: a few for each tree, whatever it was trained on."""
-    nodes = (spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-             .select("treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex",
-                     F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold")).orderBy("treeID", "id").toPandas())
-    at = np.arange(len(nodes))
-    first = np.searchsorted(nodes["treeID"], nodes["treeID"])
-    leaf = (nodes["leftChild"] < 0).to_numpy()
-    return Trees(np.unique(first), np.where(leaf, 0, nodes["featureIndex"]), nodes["threshold"].to_numpy(dtype=float),
-                 np.where(leaf, at, first + nodes["leftChild"]), np.where(leaf, at, first + nodes["rightChild"]),
-                 2 * np.asarray(weights)[nodes["treeID"]] * nodes["prediction"].to_numpy())
-
-
-def effects(trees: Trees, rows: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+def effects(trees: BoostedTrees, rows: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """For each row of model inputs, the changes of its log-odds, added up by the input that each column belongs to."""
     found, nth = np.zeros((len(rows), inputs.max() + 1)), np.arange(len(rows))
     for root in trees.roots:
@@ -57,9 +31,8 @@ def effects(trees: Trees, rows: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return found
 
 
-def explain(model: GBTClassificationModel, path: str, matrix: DataFrame, state: PreparationState) -> DataFrame:
+def explain(trees: BoostedTrees, matrix: DataFrame, state: PreparationState) -> DataFrame:
     """``matrix`` with ``base`` and an ``_effect`` column for each input; indicators count for their category."""
-    trees = read_trees(matrix.sparkSession, path, model.treeWeights)
     inputs = np.array([MODEL_INPUTS.index(name) for name in MODEL_NUMERIC_INPUTS + [column for column, _ in state.vocabulary]])
 
     @F.arrow_udf("array<double>")
