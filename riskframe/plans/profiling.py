@@ -10,7 +10,7 @@ from riskframe.operators import importance as imp
 from riskframe.operators import prepare as prep
 from riskframe.operators import profile as prof
 from riskframe.operators.group_stats import attach, key_stats
-from riskframe.plans.base import feature_rows, range_plan
+from riskframe.plans.base import country_number, feature_rows
 from riskframe.plans.features import FEATURE_ROWS_SQL
 from riskframe.sources.tables import read_purchases
 
@@ -373,11 +373,12 @@ def country_class_percent(spark: SparkSession, data_dir: str, min_rows: int = 20
 def attach_composite_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared row with the size of its (country, label) group.
 
-    There are at most two groups for each country of the range table, so rows stay where they are.
+    There are at most two groups for each country, so rows stay where they are.
     """
     rows = binned_eda_rows(spark, data_dir)
     sizes = key_stats(rows, ["country", "class"], country_class=F.count("*"))
-    return attach(rows, sizes, ["country", "class"], key_bound=2 * range_plan(spark, data_dir).ranges).select(
+    countries = country_number(spark, data_dir) + 2  # with those unknown and those binned
+    return attach(rows, sizes, ["country", "class"], key_bound=2 * countries).select(
         "user_id", "country", "class", "country_count", "country_class")
 
 

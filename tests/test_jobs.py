@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.plans import enrichment, evaluation, features, modelling, preparation, profiling, quality, streams
+from riskframe.plans import base, enrichment, evaluation, features, modelling, preparation, profiling, quality, streams
 from riskframe.plans.base import stored_enriched
 from riskframe.sources.store import TableStore
 from riskframe.sources.tables import SchemaMismatchError, StoredTableMissingError, read_declared
@@ -216,3 +216,14 @@ def test_evaluation_rows_are_users(spark, sf001):
     cv = {(r.variant, r.split): r.users for r in evaluation.compare_variants(spark, sf001).collect()}
     cc = {(r.variant, r.split): r.tn + r.fp + r.fn + r.tp for r in evaluation.confusion_counts(spark, sf001).collect()}
     assert cv == cc
+
+
+def test_countries_bound_the_country_table_however_many_ranges(spark, tmp_tables, monkeypatch):
+    spark.range(50).selectExpr("double(id * 10) lower_bound_ip_address", "double(id * 10 + 9) upper_bound_ip_address",
+                               "if(id % 2 = 0, 'Arden', 'Belmar') country").write.parquet(f"{tmp_tables}/ip_ranges.parquet")
+    time = dt.datetime(2015, 3, 2, 10)
+    spark.createDataFrame([(1, time, time, 5, "D", "SEO", "IE", "F", 30, 7.0, 0, time)], PURCHASES).write.parquet(f"{tmp_tables}/purchases.parquet")
+    bounds, extract = [], base.extract_features
+    monkeypatch.setattr(base, "extract_features", lambda *a, country_bound, **k: bounds.append(country_bound) or extract(*a, country_bound=country_bound, **k))
+    assert [r["country_count"] for r in base.feature_rows(spark, tmp_tables).collect()] == [1]
+    assert bounds == [2]

@@ -18,7 +18,7 @@ from riskframe.operators import scores as sc
 from riskframe.operators.encoding import rank_distinct
 from riskframe.operators.features import EDA_FEATURE_COLUMNS, extract_features
 from riskframe.operators.quantiles import Sought, values_at
-from riskframe.operators.range_join import plan_range_join, range_join
+from riskframe.operators.range_join import explode_ranges, plan_range_join, range_join, with_salts
 from riskframe.schemas import IP_RANGES, PURCHASES
 
 RANGES = [(100.0, 199.0, "Arden"), (200.0, 299.0, "Borea"), (400.0, 499.0, "Arden")]
@@ -219,3 +219,16 @@ def test_hybrid_flash_scores_one(spark):
                                      "is_flash boolean, split string")
     got = {r.user_id: (r.score, r.decided_by) for r in sc.hybrid_scores(df).collect()}
     assert got == {1: (1.0, "rule"), 2: (0.3, "model")}
+
+
+@pytest.mark.parametrize("crowded_rows, copies", [(3, 5), (4, 2)])
+def test_only_ranges_of_crowded_buckets_are_copied(spark, crowded_rows, copies):
+    points = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (2.0 ** 20,), (None,), (None,)], "ip_address double")
+    rngs = spark.createDataFrame([(0.0, 9.0, "Arden"), (2.0 ** 20, 2.0 ** 20 + 9, "Belmar")], IP_RANGES)
+    names = "ip_address", "lower_bound_ip_address", "upper_bound_ip_address"
+    plan = plan_range_join(rngs, *names[1:], broadcast_max_rows=0)
+    out = range_join(points, rngs, *names, plan=plan, salt_buckets=4, crowded_rows=crowded_rows)
+    assert sorted((r.ip_address or 0, r.country or "") for r in out.collect()) == [
+        (0, ""), (0, ""), (1, "Arden"), (2, "Arden"), (3, "Arden"), (2.0 ** 20, "Belmar")]
+    sent = with_salts(points.selectExpr("*", "bigint(floor(ip_address / 65536)) _bucket"), explode_ranges(rngs, *names[1:]), 4, crowded_rows)[1]
+    assert sent.count() == copies
