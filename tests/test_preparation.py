@@ -42,3 +42,14 @@ def test_prepared_values(spark):
         "time_diff": math.log1p(60), "source_Ads": 1, "source_SEO": 0, "browser_Chrome": 0, "browser_IE": 0, "sex_F": 0, "sex_M": 0,
         "country_Arden": 1, "DOTW_purchase_Monday": 1, "WOTY_purchase_10": 1})
     assert got[1]["source_SEO"] == got[1]["browser_Chrome"] == got[1]["sex_F"] == 1
+
+
+def test_vectors_hold_the_prepared_inputs_without_comparing_each_indicator(spark):
+    rows = features(spark, *CLEAN, ("ads ", "Netscape", None))
+    state = md.fit_preparation(rows, min_country_rows=2, limit=math.inf)
+    state.vocabulary = [pair for pair in state.vocabulary if pair != ("browser", "IE")]  # a value never seen in training
+    prepared = md.prepare(rows, state)
+    matrix = md.feature_matrix(prepared, state)
+    expected = {r["user_id"]: [float(r[c]) for c in state.input_columns] for r in prepared.collect()}
+    assert {r["user_id"]: r["features"].toArray().tolist() for r in matrix.collect()} == expected
+    assert "ind_" not in matrix._jdf.queryExecution().optimizedPlan().toString()
