@@ -139,6 +139,17 @@ def test_top_k_equals_full_search(spark):
         assert [(r["rank"], r.vec_id, r.score) for r in sorted(got) if r.query_id == q] == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
 
 
+def test_queries_that_read_a_block_together_find_what_each_would_alone():
+    rng = np.random.default_rng(4)
+    rows, ids = rng.integers(-9, 10, (600, 3)), rng.permutation(600)
+    queries, query_ids = np.vstack([rows[:40], np.zeros((1, 3), dtype=int)]), np.append(ids[:40], 900)
+    lists = np.ascontiguousarray(np.argsort(rows, axis=0).T)
+    found = list(zip(*(part.tolist() for part in vector_search.threshold_search(queries, query_ids, ids, rows, lists, 5))))
+    for query, query_id in zip(queries, query_ids):
+        best = sorted((-int(row @ query), int(i)) for i, row in zip(ids, rows) if i != query_id)[:5]
+        assert sorted((-score, i) for q, i, score in found if q == query_id) == best
+
+
 def test_parts_of_credentials(spark):
     key, token = "AKIA" + "Z9" * 8, "aB3" * 12  # made up for the test
     texts = [None, "", f"é password = 'hunter22' {key}", f"{key} then {token}", f"only {token}", "secret=abc", "f" * 24]
