@@ -48,10 +48,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids, ``token_ids``, and whether these decode to the text."""
-    vocabulary = byte_bpe.read_vocabulary()
-    encode, decode = byte_bpe.encoder(vocabulary), byte_bpe.decoder(vocabulary)
-    tokens = docs.withColumn("token_ids", encode("text")["ids"])
-    return tokens.withColumn("round_trip", decode("token_ids") == F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    tokens = byte_bpe.round_trips(byte_bpe.read_vocabulary())("text")
+    return docs.withColumn("_tokens", tokens).withColumns(
+        {"token_ids": F.col("_tokens.ids"), "round_trip": F.col("_tokens.same")}).drop("_tokens")
 
 
 STAGES = [

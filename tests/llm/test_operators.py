@@ -8,12 +8,15 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskframe.llm import (
     byte_bpe,
     decontamination,
@@ -53,6 +56,30 @@ def test_tokens_equal_the_rank_encoder_and_decode_back(spark):
         assert row.t.starts == plain.decode_with_offsets(row.t.ids)[1]
 
 
+def test_tokens_are_encoded_and_decoded_by_one_worker(spark, capsys):
+    texts = [None, "", "<|endoftext|>", "don't  stop\n\n 🙂漢字½"]
+    vocabulary = byte_bpe.read_vocabulary()
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    tokens = corpus_pipeline.encode_tokens(spark, docs, "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    apart = docs.select("doc_id", byte_bpe.encoder(vocabulary)("text")["ids"].alias("ids"))
+    assert {r.doc_id: (r.token_ids, r.round_trip) for r in tokens.collect()} == {r.doc_id: (r.ids, True) for r in apart.collect()}
+
+
+def test_workers_hold_little_more_than_a_slice_of_the_texts():
+    texts = [" ".join(words(300, seed)) for seed in range(8000)]
+    batches = [pa.record_batch({"doc_id": range(i, i + 1000), "text": texts[i:i + 1000]}) for i in range(0, 8000, 1000)]
+    peaks = []
+    for step in (near_duplicates._pack(5, 5), decontamination._windows("doc_id", [8], np.arange(9))):
+        tracemalloc.start()
+        for _ in step(iter(batches)):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1] >> 20)
+        tracemalloc.stop()
+    assert peaks[0] < 65 and peaks[1] < 40, peaks
+
+
 def test_repeated_lines_stay_in_the_largest_document(spark):
     shared = "A line that several documents share"
     texts = [None, "", shared, f" {shared.upper()}\t\nown", f"{shared}\n{shared}", "short\nshort", "short", "short", shared[:25], shared[:25]]
